@@ -1,0 +1,57 @@
+"""Bounded-memory approximate frequency summaries.
+
+``approx_top_k`` finds heavy hitters with a count-min sketch built by one
+aggregate: each row adds 1 to one cell per hash row (``depth`` rows of
+``width`` cells, hashed with independent seeds), and the sketch (depth *
+width counters, fixed by the error bound) is summed across tasks.  The
+estimate of a value is the minimum over its cells: never below the true
+count and, with width = ceil(e / eps), above it by at most eps * N with
+probability 1 - exp(-depth) per value.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def _cell(col: str, seed: int, width: int):
+    return F.pmod(F.xxhash64(F.lit(seed), F.col(col)), F.lit(width))
+
+
+def count_min_sketch(df: DataFrame, col: str, eps: float, depth: int) -> tuple[list[list[int]], int, int]:
+    """Returns (sketch rows, width, N) for the non-null values of ``col``."""
+    width = int(math.ceil(math.e / eps))
+    vals = df.select(col).filter(F.col(col).isNotNull())
+    cells = vals.select(F.explode(F.array(*[
+        (F.lit(d) * F.lit(width) + _cell(col, d + 1, width)) for d in range(depth)])).alias("cell"))
+    counts = cells.groupBy("cell").agg(F.count(F.lit(1)).alias("c")).collect()
+    sketch = [[0] * width for _ in range(depth)]
+    for r in counts:
+        sketch[r.cell // width][r.cell % width] = r.c
+    n = sum(sketch[0])
+    return sketch, width, n
+
+
+def approx_top_k(df: DataFrame, col: str, k: int, eps: float = 0.0005, depth: int = 5) -> DataFrame:
+    """(rank, value, n) of the k most frequent values, counts within eps * N.
+
+    Candidates are the values whose sketch estimate is within 2 eps N of the
+    k-th largest estimate; the sketch cell table (depth x width) is broadcast
+    and every value's estimate is read from it with built-in expressions.
+    """
+    spark = df.sparkSession
+    sketch, width, n = count_min_sketch(df, col, eps, depth)
+    cells = spark.createDataFrame(
+        [(d * width + j, c) for d in range(depth) for j, c in enumerate(sketch[d]) if c],
+        "cell long, c long")
+    vals = df.select(col).filter(F.col(col).isNotNull()).distinct()
+    keyed = vals.select(col, F.explode(F.array(*[
+        (F.lit(d) * F.lit(width) + _cell(col, d + 1, width)).cast("long") for d in range(depth)])).alias("cell"))
+    est = (keyed.join(F.broadcast(cells), "cell", "left")
+           .groupBy(col).agg(F.min(F.coalesce("c", F.lit(0))).alias("n")))
+    top = est.orderBy(F.col("n").desc(), F.col(col).asc()).limit(k)
+    w = Window.orderBy(F.col("n").desc(), F.col(col).asc())
+    return top.select(F.row_number().over(w).cast("int").alias("rank"), col, F.col("n").cast("long"))

@@ -59,7 +59,7 @@ def _eq(a, b, rtol, atol) -> bool:
 def compare(spark_df, data_dir: str, sql: str, key: list[str] | None = None,
             rtol: float = 1e-9, atol: float = 1e-9) -> None:
     got = _normalise(spark_df.toPandas())
-    want = _normalise(duck(data_dir).execute(sql).df())
+    want = _normalise(duck(data_dir).execute(sql).to_arrow_table().to_pandas(date_as_object=True))
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
     assert len(got) == len(want), (len(got), len(want))
     sort_cols = key or [c for c in got.columns
