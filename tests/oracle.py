@@ -63,8 +63,8 @@ def compare(spark_df, data_dir: str, sql: str, key: list[str] | None = None,
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
     assert len(got) == len(want), (len(got), len(want))
     sort_cols = key or [c for c in got.columns
-                        if got[c].map(lambda v: v is None or isinstance(v, (str, int, float, bool, np.number,
-                                                                           pd.Timestamp))).all()]
+                        if got[c].map(lambda v: v is None or v is pd.NaT or isinstance(
+                            v, (str, int, float, bool, np.number, pd.Timestamp))).all()]
     if sort_cols:
         got = got.sort_values(sort_cols, na_position="first", kind="mergesort").reset_index(drop=True)
         want = want.sort_values(sort_cols, na_position="first", kind="mergesort").reset_index(drop=True)
