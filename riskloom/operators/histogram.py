@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -75,12 +76,30 @@ def log_histogram(df: DataFrame, col: str, bins: int = 50) -> DataFrame:
     return _binned(values, F.log10(F.col("x")), start, width, bins, lambda c: F.pow(F.lit(10.0), c))
 
 
+def _kernel_sums(grid: list[float], h: float):
+    """Per-task sums of exp(-((g - x) / h)^2 / 2) at every grid point g (NumPy)."""
+    g = np.asarray(grid, dtype=float)
+
+    def run(batches):
+        import pandas as pd
+        acc = np.zeros(len(g))
+        for pdf in batches:
+            x = pdf["x"].to_numpy(dtype=float)
+            for start in range(0, len(x), 4096):
+                chunk = x[start:start + 4096]
+                acc += np.exp(-0.5 * ((g[:, None] - chunk[None, :]) / h) ** 2).sum(axis=1)
+        yield pd.DataFrame({"s": [acc.tolist()]})
+
+    return run
+
+
 def kernel_density(df: DataFrame, col: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density on ``points`` evenly spaced points from min to max.
 
-    Bandwidth h = s * n^(-1/5) with the sample deviation s.  All grid points
-    are summed in one aggregate (one sum per point), so the data is read once
-    and never multiplied by the grid.
+    Bandwidth h = s * n^(-1/5) with the sample deviation s.  Each task adds
+    its rows' kernels at every grid point (vectorised, one small row per
+    task); the per-task rows are summed point by point in one aggregate.
+    The data is read once and never multiplied by the grid.
     """
     values = _clean(df, col)
     st = values.agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("x").alias("s"),
@@ -93,8 +112,9 @@ def kernel_density(df: DataFrame, col: str, points: int = 200) -> DataFrame:
     step = (hi - lo) / (points - 1)
     grid = [lo + i * step for i in range(points)]
     norm = n * h * math.sqrt(2 * math.pi)
-    sums = values.agg(*[F.sum(F.exp(-F.pow((F.lit(g) - F.col("x")) / F.lit(h), 2) / 2)).alias(f"d{i}")
-                        for i, g in enumerate(grid)])
-    arr = F.array(*[F.struct(F.lit(i).alias("point"), F.lit(g).alias("x"), (F.col(f"d{i}") / F.lit(norm)).alias("density"))
-                    for i, g in enumerate(grid)])
-    return sums.select(F.inline(arr)).select(F.col("point").cast("int"), "x", "density")
+    partial = values.mapInPandas(_kernel_sums(grid, h), "s array<double>")
+    per_point = (partial.select(F.posexplode("s").alias("point", "v"))
+                 .groupBy("point").agg(F.sum("v").alias("v")))
+    xs = spark.createDataFrame([(i, g) for i, g in enumerate(grid)], "point int, x double")
+    return (xs.join(per_point, "point", "inner")
+            .select(F.col("point").cast("int"), "x", (F.col("v") / F.lit(norm)).alias("density")))

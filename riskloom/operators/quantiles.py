@@ -9,6 +9,7 @@ selects the needed order statistics in a few distributed passes:
 2. one aggregate counts, per needed rank, the values below and inside its
    bracket, which proves the rank lies inside it (brackets that fail, or
    hold too many values, are narrowed again over their own candidates);
+   a group of at most MAX_CANDIDATES values skips steps 1 and 2;
 3. the few candidates inside each bracket are counted per distinct value
    and a running count over them picks the exact order statistic.
 
@@ -99,15 +100,25 @@ def _verify(vals: DataFrame, targets: list[_Target]) -> None:
 def _select(vals: DataFrame, targets: list[_Target]) -> dict[int, float]:
     """Pick the exact order statistic inside each proven bracket.
 
-    Candidates are first counted per distinct value, so a heavily repeated
-    value is one row; the running count is taken per target.
+    Targets sharing a bracket (for instance every quantile of a small group,
+    whose bracket is the whole group) share one candidate set, so candidates
+    are counted once per distinct value and set, and a running count over
+    each set locates all of its ranks at once.
     """
-    per_value = _candidates(vals, _spec(vals, targets)).groupBy("tid", "r", "x").agg(
-        F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy("tid").orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    spark = vals.sparkSession
+    sets: dict[tuple, int] = {}
+    for t in targets:
+        sets.setdefault((t.group, t.lo, t.hi), len(sets))
+    set_rows = [(sid, g, lo, hi) for (g, lo, hi), sid in sets.items()]
+    set_df = spark.createDataFrame(set_rows, "sid int, g_t string, lo double, hi double")
+    want = spark.createDataFrame([(t.tid, sets[(t.group, t.lo, t.hi)], t.k - t.below) for t in targets],
+                                 "tid int, sid int, r long")
+    per_value = _candidates(vals, set_df).groupBy("sid", "x").agg(F.count(F.lit(1)).alias("c"))
+    w = Window.partitionBy("sid").orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = per_value.withColumn("upto", F.sum("c").over(w))
-    picked = running.filter(F.col("upto") > F.col("r")).groupBy("tid").agg(F.min("x").alias("v"))
-    return {r.tid: r.v for r in picked.collect()}
+    hit = running.join(F.broadcast(want), "sid", "inner").filter(
+        (F.col("upto") - F.col("c") <= F.col("r")) & (F.col("r") < F.col("upto")))
+    return {r.tid: r.x for r in hit.select("tid", "x").collect()}
 
 
 def _settled(t: _Target) -> bool:
@@ -136,15 +147,15 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: list[float],
                     targets.append(_Target(len(targets), g, k, n, inside=n))
     if not targets:
         return {}
-    _bracket_round(vals, targets)
-    _verify(vals, targets)
+    # a group small enough to rank whole needs no brackets; larger ones are
+    # bracketed with sketches and proven with exact counts, round by round
     for _ in range(MAX_ROUNDS):
         pending = [t for t in targets if not _settled(t)]
         if not pending:
             break
         for t in pending:
             if not (t.below <= t.k < t.below + t.inside):
-                # the approximate bracket missed the rank: reopen the whole group
+                # an approximate bracket missed the rank: reopen the whole group
                 t.lo, t.hi, t.below, t.inside = None, None, 0, t.n
         _bracket_round(vals, pending)
         _verify(vals, pending)
