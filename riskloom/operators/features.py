@@ -240,3 +240,16 @@ def customer_features(txn: DataFrame, feature_names: list[str], as_of: Column |
     known = set(full.columns)
     cols = [F.col(f) if f in known else F.lit(0.0).alias(f) for f in feature_names]
     return full.select(KEY, *cols)
+
+
+def fill_zero(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Replace missing feature values by 0."""
+    return df.na.fill(0, cols)
+
+
+def align_features(df: DataFrame, names: list[str], key: str = KEY) -> DataFrame:
+    """Line a table up with a model's feature list: absent columns become 0,
+    extra columns are dropped, and the features follow ``names`` order."""
+    present = set(df.columns)
+    cols = [F.col(n) if n in present else F.lit(0.0).alias(n) for n in names]
+    return df.select(*([key] if key in present else []), *cols)
