@@ -207,14 +207,17 @@ def feature_vocabulary(feature_names: list[str]) -> tuple[list[str], list[str]]:
     return cats, chans
 
 
-def customer_features(txn: DataFrame, feature_names: list[str], as_of: Column | None = None) -> DataFrame:
+def customer_features(txn: DataFrame, feature_names: list[str], as_of: Column | None = None,
+                      extra: list[Column] | None = None) -> DataFrame:
     """The full customer feature table, columns in ``feature_names`` order.
 
     One aggregate over the feed computes RFM, the category and channel count
     columns named by ``feature_names`` and the hour statistics; the entropies
     are row-level expressions over the count columns and the engagement score
-    uses two scalar subqueries (min and max) over the customer rows.
+    uses min and max bounds over the customer rows.  ``extra`` aggregates
+    ride along in the same pass and follow the features in the output.
     """
+    extra = extra or []
     cats, chans = feature_vocabulary(feature_names)
     snapshot = snapshot_value(txn) if as_of is None else as_of
     agg = _keyed(txn).groupBy(KEY).agg(
@@ -222,7 +225,9 @@ def customer_features(txn: DataFrame, feature_names: list[str], as_of: Column |
         *wide_counts("Cat_", "ProductCategory", cats),
         *wide_counts("Ch_", "ChannelId", chans),
         *hour_aggregates(),
+        *extra,
     )
+    extra_names = agg.columns[len(agg.columns) - len(extra):] if extra else []
     cat_cols = [f"Cat_{v}" for v in cats]
     ch_cols = [f"Ch_{v}" for v in chans]
     base = agg.select(
@@ -235,11 +240,12 @@ def customer_features(txn: DataFrame, feature_names: list[str], as_of: Column |
         F.col("Std_Tx_Hour").cast("double"),
         entropy_of_counts([F.col(c) for c in ch_cols]).alias("Channel_Diversity"),
         entropy_of_counts([F.col(c) for c in cat_cols]).alias("Category_Diversity"),
+        *extra_names,
     )
     full = with_engagement(materialize(base))
     known = set(full.columns)
     cols = [F.col(f) if f in known else F.lit(0.0).alias(f) for f in feature_names]
-    return full.select(KEY, *cols)
+    return full.select(KEY, *cols, *extra_names)
 
 
 def fill_zero(df: DataFrame, cols: list[str]) -> DataFrame:

@@ -153,3 +153,27 @@ def align_to_model_features(spark: SparkSession, data_dir: str, model_id: str =
     cust = feat.customer_features(tables.transactions(spark, data_dir), names)
     weights = tables.model_weights(spark, data_dir, model_id)
     return lm.aligned_long(cust, weights)
+
+
+def fraud_rate_by_score_band(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
+    """Confirmed-fraud share of transactions per 50-point credit-score band of a stored model.
+
+    Checks that the score ranks risk: lower bands should carry more fraud.
+    Per customer, the transaction and fraud-row counts come from the same
+    single pass that builds the features; all 11 bands are returned.
+    """
+    names = [f.name for f in tables.request_fields(spark, data_dir)]
+    extra = [F.count(F.lit(1)).alias("n_rows"), F.coalesce(F.sum("FraudResult"), F.lit(0)).alias("n_fraud")]
+    cust = feat.customer_features(tables.transactions(spark, data_dir), names, extra=extra)
+    weights = tables.model_weights(spark, data_dir, model_id)
+    scored = lm.score(cust, weights, names, keep=["n_rows", "n_fraud"])
+    band = F.least(F.lit(300) + F.lit(50) * F.floor((F.col("credit_score") - 300) / 50), F.lit(800)).cast("int")
+    per_band = scored.groupBy(band.alias("band_lo")).agg(
+        F.count(F.lit(1)).alias("n_customers"), F.sum("n_rows").alias("n_rows"), F.sum("n_fraud").alias("n_fraud"))
+    spine = spark.range(300, 850, 50).select(F.col("id").cast("int").alias("band_lo"))
+    return (spine.join(F.broadcast(per_band), "band_lo", "left")
+            .select("band_lo", (F.col("band_lo") + 50).alias("band_hi"),
+                    F.coalesce("n_customers", F.lit(0)).cast("long").alias("n_customers"),
+                    F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
+                    F.coalesce("n_fraud", F.lit(0)).cast("long").alias("n_fraud"),
+                    F.try_divide(F.col("n_fraud").cast("double"), F.col("n_rows").cast("double")).alias("fraud_share")))
