@@ -82,7 +82,8 @@ def describe(df: DataFrame, cols: list[str]) -> DataFrame:
     ).alias(c) for c in cols]).first()
     long = reduce(lambda a, b: a.unionByName(b),
                   [df.select(F.lit(c).alias("column"), F.col(c).cast("double").alias("v")) for c in cols])
-    qs = exact_quantiles(long, "v", [0.25, 0.5, 0.75], group_col="column")
+    known = {c: int(agg[c]["count"]) for c in cols}
+    qs = exact_quantiles(long, "v", [0.25, 0.5, 0.75], group_col="column", counts=known)
     rows = []
     for c in cols:
         s = agg[c]

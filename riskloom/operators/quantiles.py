@@ -128,7 +128,8 @@ def _settled(t: _Target) -> bool:
 
 
 def exact_quantiles(df: DataFrame, value_col: str, probs: list[float],
-                    group_col: str | None = None) -> dict[str, list[float]]:
+                    group_col: str | None = None,
+                    counts: dict[str, int] | None = None) -> dict[str, list[float]]:
     """Exact linearly interpolated quantiles of ``value_col`` per group.
 
     Returns {group: [value per prob]}; NULL and NaN values are ignored, and a

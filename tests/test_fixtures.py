@@ -1,4 +1,4 @@
-"""Small worked examples: the original application's own assertions and edge cases.
+"""Small worked examples with hand-checked results, and edge cases of every feature rule.
 
 All rows here are made up for the tests.
 """
