@@ -155,3 +155,34 @@ def assign_clusters_with_stored_model(spark: SparkSession, data_dir: str,
     model = lab.ProxyLabelModel.load(spark, stored_path)
     rfm = feat.customer_rfm_as_of(tables.transactions(spark, data_dir), as_of)
     return model.assign(rfm)
+
+
+def customer_label_drift(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Each customer's RFM, stored cluster and proxy label at a past cut-off next to today's.
+
+    Back-tests label stability: both snapshots go through the same stored
+    scaler and centroids (nothing refitted).  Customers with no row before
+    the cut-off have NULL past values.  Both sides come out of aggregates
+    hash-partitioned by CustomerId, so the join adds no further shuffle of
+    the feed.
+    """
+    model = lab.ProxyLabelModel.load(spark, _fit(spark, data_dir).model_path)
+    txn = tables.transactions(spark, data_dir)
+    now = feat.customer_rfm(txn)
+    then = feat.customer_rfm_as_of(txn, as_of).drop("n_rows")
+
+    def labelled(rfm: DataFrame, suffix: str) -> DataFrame:
+        z = lab.log_rfm(rfm).select("CustomerId", *model.z_columns())
+        cluster = lab.nearest(model.centroids, [lab.Z_COLS[c] for c in lab.RFM])
+        tagged = z.select("CustomerId", cluster.alias("Cluster"),
+                          (cluster == F.lit(model.riskiest)).cast("int").alias("is_high_risk"))
+        return rfm.join(tagged, "CustomerId").select(
+            "CustomerId", *[F.col(c).alias(f"{c}_{suffix}") for c in lab.RFM + ["Cluster", "is_high_risk"]])
+
+    joined = labelled(now, "now").join(labelled(then, "then"), "CustomerId", "left")
+    return joined.select(
+        "CustomerId",
+        *[f"{c}_then" for c in lab.RFM + ["Cluster", "is_high_risk"]],
+        *[f"{c}_now" for c in lab.RFM + ["Cluster", "is_high_risk"]],
+        (F.col("is_high_risk_then").isNotNull()
+         & (F.col("is_high_risk_then") != F.col("is_high_risk_now"))).alias("label_changed"))

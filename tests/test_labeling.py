@@ -70,3 +70,18 @@ def test_stored_clusters_reassign_without_refit(spark, sf_mid, fitted):
     d = ((z[:, None, :] - np.array(model.centroids)[None, :, :]) ** 2).sum(axis=2)
     assert (d.argmin(axis=1) == out["Cluster"].to_numpy()).all()
     assert ((out["Cluster"] == model.riskiest).astype(int) == out["is_high_risk"]).all()
+
+
+def test_label_drift_uses_stored_state(spark, sf_mid, fitted):
+    drift = jobs.customer_label_drift(spark, sf_mid).toPandas().set_index("CustomerId").sort_index()
+    now = jobs.assign_clusters_with_stored_model(spark, sf_mid).toPandas().set_index("CustomerId")
+    from riskloom.plans import features
+    rfm = features.customer_rfm(spark, sf_mid).toPandas().set_index("CustomerId").sort_index()
+    assert list(drift.index) == list(rfm.index)
+    assert (drift["Recency_now"] == rfm["Recency"]).all()
+    then = drift.dropna(subset=["Cluster_then"])
+    assert set(then.index) == set(now.index)
+    assert (then["Cluster_then"].astype(int) == now.loc[then.index, "Cluster"]).all()
+    changed = then["is_high_risk_then"].astype(int) != then["is_high_risk_now"]
+    assert (changed == then["label_changed"]).all()
+    assert not drift.loc[drift["Cluster_then"].isna(), "label_changed"].any()
