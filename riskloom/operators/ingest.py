@@ -30,6 +30,21 @@ def split_usable(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, quarantined
 
 
+def with_status(raw: DataFrame) -> DataFrame:
+    """Every raw row with ``status`` ('accepted' or 'quarantined'), its ``reason``
+    (NULL when accepted) and, for accepted rows, the UTC time parts.
+
+    Values are kept as delivered: an accepted row never has a NULL or NaN
+    amount, and a quarantined row keeps its NaN so the reason can be checked.
+    """
+    reason = quarantine_reason(raw)
+    ok = reason.isNull()
+    extra = ["TransactionHour", "TransactionMonth", "TransactionDay"]
+    return time_parts(raw).select(
+        *raw.columns, *[F.when(ok, F.col(c)).alias(c) for c in extra], reason.alias("reason"),
+        F.when(ok, F.lit("accepted")).otherwise(F.lit("quarantined")).alias("status"))
+
+
 def dedupe(raw: DataFrame) -> DataFrame:
     """One row per distinct row over all columns (NULL equals NULL, NaN equals NaN).
 

@@ -186,11 +186,11 @@ def fit_proxy_label(rfm: DataFrame, k: int = 3, seed: int = 42) -> ProxyLabelFit
     The risky cluster maximises mean raw Recency - Frequency - Monetary (raw
     units, so Monetary usually decides); a tie goes to the lowest id.
     """
-    base = materialize(rfm.select("CustomerId", *[F.col(c).cast("double").alias(c) for c in RFM]))
-    logs = log_rfm(base)
-    scaler = fit_scaler(logs, list(LOG_COLS.values()))
+    base = materialize(rfm.select("CustomerId", *[F.col(c).cast("double").alias(c) for c in RFM],
+                                  *[F.log1p(F.col(c).cast("double")).alias(LOG_COLS[c]) for c in RFM]))
+    scaler = fit_scaler(base, list(LOG_COLS.values()))
     zmap = {LOG_COLS[c]: Z_COLS[c] for c in RFM}
-    points = base.join(logs, "CustomerId").select("CustomerId", *RFM, *scaler.apply(zmap)).cache()
+    points = base.select("CustomerId", *RFM, *scaler.apply(zmap)).cache()
     zcols = [Z_COLS[c] for c in RFM]
     km = stable_kmeans(points, zcols, k=k, seed=seed)
     clustered = points.withColumn("Cluster", nearest(km.centroids, zcols))

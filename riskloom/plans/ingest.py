@@ -12,14 +12,21 @@ from riskloom.sources import tables
 def ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed with its declared schema, add UTC time parts, quarantine unusable rows.
 
-    The accepted rows and the quarantine (with a reason per row) are written
-    as two tables; the accepted table is returned, read back.
+    One scan of the feed writes one table partitioned by status: the
+    ``status=accepted`` folder is the accepted table (returned, read back)
+    and ``status=quarantined`` holds the other rows with a reason each.
     """
-    accepted, quarantined = ing.split_usable(tables.raw_transactions(spark, data_dir))
+    raw = tables.raw_transactions(spark, data_dir)
+    tagged = ing.with_status(raw)
     base = output_path(spark, "ingest_transactions")
-    accepted.write.mode("overwrite").parquet(f"{base}/accepted")
-    quarantined.write.mode("overwrite").parquet(f"{base}/quarantine")
-    return spark.read.parquet(f"{base}/accepted")
+    tagged.write.mode("overwrite").partitionBy("status").parquet(f"{base}/feed")
+    accepted = spark.read.parquet(f"{base}/feed/status=accepted")
+    return accepted.select(*raw.columns, "TransactionHour", "TransactionMonth", "TransactionDay")
+
+
+def quarantined_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The quarantine of an ingest run: raw values plus the reason."""
+    return spark.read.parquet(f"{path}/feed/status=quarantined")
 
 
 def dedupe_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
