@@ -49,7 +49,7 @@ def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
     Columns are matched by header name; the timestamp is parsed as ISO-8601.
     Unknown columns are ignored and absent ones become NULL.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", False).csv(path)
     present = set(raw.columns)
     cols = []
     for field in schemas.TRANSACTIONS.fields:
@@ -110,11 +110,21 @@ def model_weights(spark: SparkSession, data_dir: str, model_id: str) -> dict[str
     return {r.feature: float(r.weight) for r in rows}
 
 
+#: CSV options that keep text exactly as it is (Spark's writer trims white
+#: space by default) and write instants with their offset.
+CSV_OPTIONS = {
+    "header": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> str:
-    """Write a table; CSV output carries a header and keeps column order."""
+    """Write a table; CSV output carries a header and keeps column order and text."""
     writer = df.write.mode(mode)
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        writer.options(**CSV_OPTIONS).csv(path)
     else:
         writer.format(fmt).save(path)
     return path
@@ -124,5 +134,5 @@ def read_features(spark: SparkSession, path: str, schema, fmt: str = "parquet")
     """Read a written customer table back with a declared schema."""
     reader = spark.read.schema(schema)
     if fmt == "csv":
-        return reader.option("header", True).csv(path)
+        return reader.options(**CSV_OPTIONS).csv(path)
     return reader.format(fmt).load(path)
