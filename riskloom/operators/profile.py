@@ -244,17 +244,19 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     aggs = []
     for i, (a, b) in enumerate(pairs):
         x, y = F.col(a).cast("double"), F.col(b).cast("double")
-        both = x.isNotNull() & y.isNotNull()
-        xs, ys = F.when(both, x), F.when(both, y)
-        aggs += [F.regr_sxy(ys, xs).alias(f"sxy{i}"), F.regr_sxx(ys, xs).alias(f"sxx{i}"),
-                 F.regr_syy(ys, xs).alias(f"syy{i}"), F.regr_count(ys, xs).alias(f"c{i}")]
+        if a == b:
+            aggs.append(F.regr_sxx(x, x).alias(f"sxx{i}"))
+            continue
+        aggs += [F.regr_sxy(y, x).alias(f"sxy{i}"), F.regr_sxx(y, x).alias(f"sxx{i}"),
+                 F.regr_syy(y, x).alias(f"syy{i}")]
     one = df.agg(*aggs)
     items = []
     for i, (a, b) in enumerate(pairs):
-        defined = (F.col(f"c{i}") >= 2) & (F.col(f"sxx{i}") > 0) & (F.col(f"syy{i}") > 0)
+        # a positive spread on both sides needs at least two complete rows
         if a == b:
-            r = F.when(defined, F.lit(1.0))
+            r = F.when(F.col(f"sxx{i}") > 0, F.lit(1.0))
         else:
+            defined = (F.col(f"sxx{i}") > 0) & (F.col(f"syy{i}") > 0)
             r = F.when(defined, F.col(f"sxy{i}") / F.sqrt(F.col(f"sxx{i}") * F.col(f"syy{i}")))
         items.append((a, b, r))
         if a != b:
