@@ -50,3 +50,9 @@ def score_columns(p: Column) -> dict[str, Column]:
         "credit_score": credit_score(p),
         "policy_label": policy_label(p),
     }
+
+
+def response_json(risk: Column, p: Column, label: Column, score: Column) -> Column:
+    """The scoring response as a JSON object: risk, risk_probability, label, credit_score."""
+    return F.to_json(F.struct(risk.alias("risk"), p.alias("risk_probability"),
+                              label.alias("label"), score.alias("credit_score")))

@@ -135,3 +135,14 @@ def test_woe_is_zero_for_null_and_unseen(spark):
     m = encoding.woe_fit(df, ["k"], "y")
     tx = spark.createDataFrame([("t", None)], "TransactionId string, k string")
     assert encoding.woe_transform(tx, m, ["k"]).first().k_woe == 0.0
+
+
+def test_response_json_and_percent_text(spark):
+    import json
+    df = spark.createDataFrame([(0.15,)], "p double")
+    cols = sf.score_columns(F.col("p"))
+    r = df.select(sf.response_json(cols["risk"], cols["risk_probability"], cols["label"],
+                                   cols["credit_score"]).alias("j"),
+                  sf.percent_text(F.col("p")).alias("pct")).first()
+    assert json.loads(r.j) == {"risk": 0, "risk_probability": 0.15, "label": "Low Risk", "credit_score": 767}
+    assert r.pct == "15.00%"
