@@ -172,12 +172,12 @@ def customer_label_drift(spark: SparkSession, data_dir: str, as_of: str = DEFAUL
     then = feat.customer_rfm_as_of(txn, as_of).drop("n_rows")
 
     def labelled(rfm: DataFrame, suffix: str) -> DataFrame:
-        z = lab.log_rfm(rfm).select("CustomerId", *model.z_columns())
+        logs = [F.log1p(F.col(c).cast("double")).alias(lab.LOG_COLS[c]) for c in lab.RFM]
+        z = rfm.select("*", *logs).select("*", *model.z_columns())
         cluster = lab.nearest(model.centroids, [lab.Z_COLS[c] for c in lab.RFM])
-        tagged = z.select("CustomerId", cluster.alias("Cluster"),
-                          (cluster == F.lit(model.riskiest)).cast("int").alias("is_high_risk"))
-        return rfm.join(tagged, "CustomerId").select(
-            "CustomerId", *[F.col(c).alias(f"{c}_{suffix}") for c in lab.RFM + ["Cluster", "is_high_risk"]])
+        return z.select("CustomerId", *[F.col(c).alias(f"{c}_{suffix}") for c in lab.RFM],
+                        cluster.alias(f"Cluster_{suffix}"),
+                        (cluster == F.lit(model.riskiest)).cast("int").alias(f"is_high_risk_{suffix}"))
 
     joined = labelled(now, "now").join(labelled(then, "then"), "CustomerId", "left")
     return joined.select(
