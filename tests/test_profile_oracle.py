@@ -1,6 +1,5 @@
 """Profiling jobs against their reference SQL, and bounds for the approximate ones."""
 
-import duckdb
 import pytest
 
 from riskloom.plans import profile as jobs
