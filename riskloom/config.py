@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -59,10 +58,7 @@ def output_path(spark: SparkSession, job: str, run_id: str | None = None) -> str
     """A fresh folder for the tables one run of ``job`` writes."""
     base = checkpoint_dir(spark)
     run_id = run_id or uuid.uuid4().hex[:12]
-    path = f"{base}/riskloom/{job}/{run_id}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    return f"{base}/riskloom/{job}/{run_id}"
 
 
 def materialize(df):

@@ -36,7 +36,8 @@ def _clean(df: DataFrame, col: str) -> DataFrame:
 
 def _binned(values: DataFrame, scaled, start: float, width: float, bins: int, edge) -> DataFrame:
     spark = values.sparkSession
-    idx = F.least(F.floor((scaled - F.lit(start)) / F.lit(width)), F.lit(bins - 1)).cast("int")
+    # Rounding may put the minimum just below the first edge and the maximum above the last.
+    idx = F.greatest(F.lit(0), F.least(F.floor((scaled - F.lit(start)) / F.lit(width)), F.lit(bins - 1))).cast("int")
     counts = values.groupBy(idx.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
     spine = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
     lo_s = F.lit(start) + F.col("bin").cast("double") * F.lit(width)

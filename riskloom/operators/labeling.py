@@ -13,8 +13,6 @@ import json
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,60 +70,61 @@ class KMeansResult:
     rounds: int
 
 
-def _means(points: DataFrame, cols: list[str], assign: Column, k: int,
-           prev_assign: Column | None) -> tuple[dict[int, list[float]], dict[int, int], int]:
-    grouped = points.select(assign.alias("__c"), *cols,
-                            (assign != prev_assign).alias("__moved") if prev_assign is not None
-                            else F.lit(True).alias("__moved"))
-    rows = grouped.groupBy("__c").agg(F.count(F.lit(1)).alias("n"), F.count_if("__moved").alias("moved"),
-                                      *[F.avg(c).alias(c) for c in cols]).collect()
-    means = {r["__c"]: [float(r[c]) for c in cols] for r in rows}
-    sizes = {r["__c"]: int(r["n"]) for r in rows}
-    moved = sum(int(r["moved"]) for r in rows)
-    return means, sizes, moved
+#: Decimal places of centroids.  Sums differ in their last digits with the order of the rows.
+PLACES = 12
+
+
+def _distance(center: list[float], cols: list[str]) -> Column:
+    return reduce(lambda a, b: a + b, [F.pow(F.col(c) - F.lit(v), 2) for c, v in zip(cols, center)])
+
+
+def starting_points(points: DataFrame, cols: list[str], k: int, seed: int) -> list[list[float]]:
+    """Up to ``k`` distinct points, each drawn by its squared distance from those before.
+
+    The draw uses a hash of the point's values, so it doesn't depend on how the
+    rows are stored.
+    """
+    near = [F.round(F.col(c), 6) for c in cols]
+    draw = (F.pmod(F.xxhash64(F.lit(seed), *near), F.lit(1 << 40)) + 1).cast("double") / float((1 << 40) + 1)
+    chosen: list[list[float]] = []
+    while len(chosen) < k:
+        apart = F.least(*[_distance(c, cols) for c in chosen], F.lit(float("inf"))) if chosen else F.lit(1.0)
+        best = (points.select(*cols, apart.alias("__d"), draw.alias("__u")).where("__d > 1e-12")
+                .agg(F.max(F.struct((F.log("__u") / F.col("__d")).alias("p"), *cols)).alias("best")).first()["best"])
+        if best is None:
+            break
+        chosen.append([float(best[c]) for c in cols])
+    return chosen
 
 
 def stable_kmeans(points: DataFrame, cols: list[str], k: int = 3, seed: int = 42,
-                  max_rounds: int = 300) -> KMeansResult:
+                  max_rounds: int = 1000) -> KMeansResult:
     """A k-means partition in which every point is nearest to its own cluster's mean.
 
-    MLlib's distributed k-means (k-means|| start, ``seed``) gives the first
-    centroids; exact Lloyd rounds then run as DataFrame aggregates (one pass
-    per round: assign every point, average per cluster, count the points
-    that moved) until no point moves.  The centroids returned are the means
-    of their final clusters.  An emptied cluster is re-seeded with the point
-    farthest from its centroid, so all k clusters stay non-empty when there
-    are at least k distinct points.
+    Lloyd rounds run as DataFrame aggregates, one pass each, until the centroids
+    stay.  The result depends on the values only, not on their order or
+    partitions.  An emptied cluster starts again from the point that is farthest
+    from its own centroid.  With fewer than ``k`` distinct points each is a
+    cluster and the others are empty.
     """
-    vec = VectorAssembler(inputCols=cols, outputCol="__v").transform(points)
-    model = KMeans(k=k, seed=seed, maxIter=300, tol=1e-9, featuresCol="__v",
-                   initMode="k-means||").fit(vec)
-    cents = [list(map(float, c)) for c in model.clusterCenters()]
-    while len(cents) < k:
-        cents.append(list(cents[-1]))
-    prev = None
-    rounds = 0
-    sizes: dict[int, int] = {}
+    centroids = starting_points(points, cols, k, seed)
+    if not centroids:
+        return KMeansResult([[0.0] * len(cols)] * k, [0] * k, 0)
     for rounds in range(1, max_rounds + 1):
-        assign = nearest(cents, cols)
-        prev_assign = nearest(prev, cols) if prev is not None else None
-        means, sizes, moved = _means(points, cols, assign, k, prev_assign)
-        if prev is not None and moved == 0 and len(means) == k:
-            break
-        new = [means.get(i) for i in range(k)]
-        for i in range(k):
-            if new[i] is None:
-                far = points.select(*cols, reduce(lambda a, b: a + b, [
-                    F.pow(F.col(c) - F.lit(v), 2) for c, v in zip(cols, cents[nearest_index(cents, i)])])
-                    .alias("__d")).orderBy(F.col("__d").desc()).limit(1).first()
-                new[i] = [float(far[c]) for c in cols] if far is not None else cents[i]
-        prev, cents = cents, new
-    return KMeansResult([list(c) for c in cents], [sizes.get(i, 0) for i in range(k)], rounds)
-
-
-def nearest_index(cents: list[list[float]], i: int) -> int:
-    """The centroid index used to find a far point when cluster ``i`` is empty."""
-    return (i + 1) % len(cents) if len(cents) > 1 else i
+        found = {r["c"]: r for r in points.select(nearest(centroids, cols).alias("c"), *cols).groupBy("c").agg(
+            F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(c) for c in cols]).collect()}
+        means = [[round(float(found[i][c]), PLACES) for c in cols] if i in found else None for i in range(len(centroids))]
+        if None in means:
+            own = F.least(*[_distance(c, cols) for c in centroids]) if len(centroids) > 1 else _distance(centroids[0], cols)
+            far = points.agg(F.max(F.struct(own.alias("d"), *cols)).alias("far")).first()["far"]
+            means[means.index(None)] = [float(far[c]) for c in cols]
+            means = [m if m is not None else centroids[i] for i, m in enumerate(means)]
+        elif means == centroids:
+            sizes = [int(found[i]["n"]) for i in range(len(centroids))]
+            spare = k - len(centroids)
+            return KMeansResult(centroids + [centroids[-1]] * spare, sizes + [0] * spare, rounds)
+        centroids = means
+    raise RuntimeError(f"k-means did not settle in {max_rounds} rounds")
 
 
 def risk_score_expr() -> Column:

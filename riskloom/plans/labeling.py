@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,15 +41,13 @@ _FITTED: dict[tuple, TrainingTable] = {}
 
 
 def _fingerprint(spark: SparkSession, data_dir: str) -> tuple:
+    """Names the stored files of the input, in whatever store they lie, with size and time of change."""
     stamp = []
     for name in ("transactions", "request_fields"):
-        p = tables.table_path(data_dir, name)
-        try:
-            st = os.stat(p)
-            stamp.append((p, st.st_size, int(st.st_mtime)))
-        except OSError:
-            stamp.append((p, None, None))
-    return (spark.sparkContext.applicationId, tuple(stamp))
+        files = spark.read.parquet(tables.table_path(data_dir, name)).select(
+            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        stamp.append(tuple(files.agg(F.count(F.lit(1)), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()))
+    return (spark.sparkContext.applicationId, data_dir, tuple(stamp))
 
 
 def build_training_table(spark: SparkSession, data_dir: str) -> TrainingTable:

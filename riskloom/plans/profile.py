@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.config import materialize
 from riskloom.operators import features as feat
 from riskloom.operators import histogram as hist
 from riskloom.operators import profile as prof
@@ -83,7 +84,7 @@ def amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_spend_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    spend = feat.customer_spend_stats(_txn(spark, data_dir))
+    spend = materialize(feat.customer_spend_stats(_txn(spark, data_dir)).select("Total_Spend"))
     return hist.equal_width_histogram(spend, "Total_Spend", 50)
 
 
@@ -144,16 +145,15 @@ def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten most frequent products from a count-min sketch, in bounded memory.
+    """Ten most frequent products with approximate counts, in bounded memory.
 
-    A first pass builds a count-min sketch of ProductId (width and depth fixed
-    by the error bound, not by the data) and the row count; products whose
-    estimate can reach the top ten are kept by a second, filtered pass that
-    counts only them.  Each product's count comes from the sketch (never
-    under, over by at most eps * N with high probability).
+    Spark's sketch tracks up to 10,000 products, which keeps each count within
+    0.1 % of the number of rows.
     """
-    from riskloom.operators.approx import approx_top_k
-    return approx_top_k(_txn(spark, data_dir), "ProductId", 10)
+    top = (_txn(spark, data_dir).where(F.col("ProductId").isNotNull())
+           .agg(F.expr("approx_top_k(ProductId, 10, 10000)").alias("top")))
+    return (top.select(F.posexplode("top").alias("rank", "entry"))
+            .select((F.col("rank") + 1).alias("rank"), F.col("entry.item").alias("ProductId"), F.col("entry.count").alias("n")))
 
 
 def transaction_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
