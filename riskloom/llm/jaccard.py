@@ -2,12 +2,12 @@
 
 Two sets with a Jaccard similarity of ``t`` share at least the part ``t`` of
 either.  However the tokens are ordered, as long as it is one order for all
-sets, similar sets therefore share a token among the first ``n - ceil(t * n) + 1``
-of each.  The join uses several orders one after another.  By hash, the prefixes
-are short random samples, and most documents share nothing there.  The others
-are ordered again by how many documents have a token, rarest first, so that
-passages which many documents quote come last and pair up nobody.  What passes
-both filters is verified on the full sets.
+sets, similar sets therefore share ``m`` tokens among the first
+``n - ceil(t * n) + m`` of each.  The join uses several orders one after another.
+By hash, the prefixes are short random samples, and most documents share too
+little there.  The others are ordered again by how many documents have a token,
+rarest first, so that passages which many documents quote come last and pair up
+nobody.  What passes both filters is verified on the full sets.
 """
 
 from __future__ import annotations
@@ -36,9 +36,9 @@ def shingles(text: str | None, width: int = WIDTH) -> np.ndarray:
     return np.unique(window_hashes(data, min(width, data.count(b" ") + 1)))
 
 
-def prefix_length(n, percent: int = PERCENT):
-    """Tokens among which a set of ``n`` shares one with every similar set."""
-    return n - (n * percent + 99) // 100 + 1
+def least_shared(n: int) -> int:
+    """Shared tokens that the first order asks for: one in twenty, at least one."""
+    return (n + 19) // 20
 
 
 def linked_roots(ids: np.ndarray, sizes: np.ndarray, sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
@@ -98,10 +98,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
 
     def prefix(t: str | None) -> np.ndarray:
         found = shingles(t, width)
-        return found[:prefix_length(len(found), percent)] if len(found) else found
+        n = len(found)
+        return found[:n - (n * percent + 99) // 100 + least_shared(n)]
 
-    first = shared_keys(named, prefix, buckets).select("id").distinct()
-    left = stored(first.join(classes.select(F.col("rep").alias("id"), "n"), "id"), "first-order")
+    first = shared_keys(named, prefix, buckets).groupBy("id").agg(F.count(F.lit(1)).alias("shared"))
+    left = stored(first.join(classes.select(F.col("rep").alias("id"), "n"), "id")
+                  .where(F.expr("shared >= (n + 19) div 20")).select("id", "n"), "first-order")
     tokens = shared_keys(named.join(left.select("id"), "id"), lambda t: shingles(t, width), buckets)
     # Tokens that no other set has come first in the second order; a set with too many of them has no partner.
     unique = F.col("n") - F.size("found")
