@@ -20,7 +20,7 @@ def ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     tagged = ing.with_status(raw)
     base = output_path(spark, "ingest_transactions")
     tagged.write.mode("overwrite").partitionBy("status").parquet(f"{base}/feed")
-    accepted = spark.read.parquet(f"{base}/feed/status=accepted")
+    accepted = spark.read.schema(tagged.schema).parquet(f"{base}/feed").where("status = 'accepted'")
     return accepted.select(*raw.columns, "TransactionHour", "TransactionMonth", "TransactionDay")
 
 

@@ -51,9 +51,9 @@ def batch_request_scoring(spark: SparkSession, data_dir: str, model_id: str = DE
     """
     scored = _scored_requests(spark, data_dir, model_id)
     out = output_path(spark, "batch_request_scoring")
-    (scored.withColumn("rejected", F.col("error").isNotNull())
-     .write.mode("overwrite").partitionBy("rejected").parquet(out))
-    back = spark.read.parquet(out)
+    marked = scored.withColumn("rejected", F.col("error").isNotNull())
+    marked.write.mode("overwrite").partitionBy("rejected").parquet(out)
+    back = spark.read.schema(marked.schema).parquet(out)
     return back.select("request_id", "received_at", *SCORE_COLUMNS, "error")
 
 
