@@ -19,7 +19,7 @@ from riskloom.llm.common import read_table, stored
 
 WIDTH = 5
 CONTAINMENT_PERCENT = 75
-#: Sketches of up to this many hashes (16 MB) are sent to every executor;
+#: Up to this many distinct shingles of all items (16 MB) are sent to every executor;
 #: larger benchmarks are joined by a shuffle.
 BROADCAST_HASHES = 1_000_000
 
@@ -43,31 +43,27 @@ def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
     Returns ``key``, ``item_key``, ``n_shingles`` (of the item), ``n_shared``
     and ``containment``.  Texts without words hold nothing and are held by
     nothing.  An item shorter than ``width`` words is found in documents that
-    consist of just these words.  Equal items are each reported.
+    consist of just these words.  Equal items are each reported.  Rows with one
+    key count as one document; rows without a key are left out.
     """
     wanted = F.expr(f"cast((n * {percent} + 99) div 100 as int)")
     known = stored(items.select(F.col(item_key), text_words(F.col(item_text)).alias("words"))
                    .select(item_key, F.array_sort(F.array_distinct(shingle_hashes(F.col("words"), width))).alias("shingles"))
                    .withColumn("n", F.size("shingles")).where("n > 0").dropDuplicates([item_key, "shingles"])
                    .withColumn("wanted", wanted), "benchmark-shingles")
+    # A document is first reduced to those of its shingles that any item has, which loses no match.
+    asked = known.select(F.explode("shingles").alias("hash")).distinct()
+    if asked.count() <= BROADCAST_HASHES:
+        asked = F.broadcast(asked)
+    held = stored(docs.select(F.col(key).alias("doc"), text_words(F.col(text)).alias("words"))
+                  .select("doc", F.explode(shingle_hashes(F.col("words"), width)).alias("hash"))
+                  .join(asked, "hash").groupBy("doc").agg(F.collect_set("hash").alias("held")), "benchmark-hits")
     sketches = known.select(item_key, F.explode(F.expr("slice(shingles, 1, n - wanted + 1)")).alias("hash"))
-    # Items that share a hash are looked up together: one hit for a document's shingle.
-    by_hash = sketches.groupBy("hash").agg(F.collect_set(item_key).alias("items"))
-    if sketches.count() <= BROADCAST_HASHES:
-        by_hash = F.broadcast(by_hash)
-    words = docs.select(F.col(key).alias("doc"), text_words(F.col(text)).alias("words"))
-    candidates = (words.select("doc", F.explode(shingle_hashes(F.col("words"), width)).alias("hash"))
-                  .join(by_hash, "hash").select("doc", F.explode("items").alias(item_key)).distinct())
-    asked = stored(candidates.join(known, item_key).groupBy("doc").agg(
-        F.collect_list(F.struct(item_key, "shingles", "n", "wanted")).alias("items")), "leak-candidates")
-    texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("text")).join(asked, "doc")
-    held = (texts.select("doc", "items", text_words(F.col("text")).alias("words"))
-            .select("doc", "items", shingle_hashes(F.col("words"), width).alias("held"))
-            .select("doc", "held", F.explode("items").alias("item"))
-            .withColumn("n_shared", F.size(F.array_intersect("item.shingles", "held"))))
-    return (held.where("n_shared >= item.wanted")
-            .select(F.col("doc").alias(key), F.col(f"item.{item_key}").alias(item_key), F.col("item.n").alias("n_shingles"), "n_shared",
-                    (F.col("n_shared") / F.col("item.n")).alias("containment")))
+    candidates = held.select("doc", F.explode("held").alias("hash")).join(sketches, "hash").select("doc", item_key).distinct()
+    return (candidates.join(known, item_key).join(held, "doc")
+            .withColumn("n_shared", F.size(F.array_intersect("shingles", "held"))).where("n_shared >= wanted")
+            .select(F.col("doc").alias(key), item_key, F.col("n").alias("n_shingles"), "n_shared",
+                    (F.col("n_shared") / F.col("n")).alias("containment")))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
