@@ -6,9 +6,13 @@ import uuid
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.config import checkpoint_dir
 
+#: Keys that :func:`filter_keys` sends to every executor, at most (32 MB).
+BROADCAST_KEYS = 4_000_000
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -26,6 +30,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def filter_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The distinct keys of ``rows``, to keep or drop rows of a large table by.
+
+    Up to ``BROADCAST_KEYS`` keys go to every executor, which spares the large
+    table a shuffle; more keys are joined by a shuffle.
+    """
+    keys = stored(rows.select(key).distinct(), "keys")
+    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+
+
 _BASE = 0x9E3779B97F4A7C15
 _powers = np.ones(1, np.uint64)
 _inverses = np.ones(1, np.uint64)

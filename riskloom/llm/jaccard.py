@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import read_table, stored, window_hashes, words_joined
+from riskloom.llm.common import filter_keys, read_table, stored, window_hashes, words_joined
 from riskloom.llm.components import components
 from riskloom.llm.recurring import bucket_count, shared_keys
 
@@ -104,7 +104,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     first = shared_keys(named, prefix, buckets).groupBy("id").agg(F.count(F.lit(1)).alias("shared"))
     left = stored(first.join(classes.select(F.col("rep").alias("id"), "n"), "id")
                   .where(F.expr("shared >= (n + 19) div 20")).select("id", "n"), "first-order")
-    tokens = shared_keys(named.join(left.select("id"), "id"), lambda t: shingles(t, width), buckets)
+    tokens = shared_keys(named.join(filter_keys(left, "id"), "id", "left_semi"), lambda t: shingles(t, width), buckets)
     # Tokens that no other set has come first in the second order; a set with too many of them has no partner.
     unique = F.col("n") - F.size("found")
     ordered = (tokens.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("n_docs", "key"))).alias("found")).join(left, "id")
