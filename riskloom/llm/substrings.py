@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import read_table, stored, window_hashes, words_joined
+from riskloom.llm.common import filter_keys, read_table, stored, window_hashes, words_joined
 from riskloom.llm.recurring import bucket_count, shared_keys
 
 WIDTH = 13
@@ -175,7 +175,8 @@ def repeated_spans(docs: DataFrame, width: int = WIDTH) -> DataFrame:
         columns = list(zip(*out, strict=True)) or [(), (), ()]
         return pa.table({"id": pa.array(columns[0], pa.int64()), "start": pa.array(columns[1], pa.int32()), "length": pa.array(columns[2], pa.int32())})
 
-    pieces = docs.select("id", "text").join(marks, "id").mapInArrow(cut, "shard int, id bigint, start int, words binary")
+    marked = docs.select("id", "text").join(filter_keys(marks, "id"), "id", "left_semi")
+    pieces = marked.join(marks, "id").mapInArrow(cut, "shard int, id bigint, start int, words binary")
     return pieces.groupBy("shard").applyInArrow(match, "id bigint, start int, length int")
 
 
@@ -206,7 +207,11 @@ def drop_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", width
     named = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     spans = stored(repeated_spans(named.where("id is not null"), width).groupBy("id").agg(
         F.collect_list(F.struct("start", "length")).alias("spans")), "repeated-spans")
-    return named.join(spans, "id", "left").mapInArrow(keep, f"{key} bigint, n_words bigint, n_removed bigint, kept string")
+    hit = filter_keys(spans, "id")
+    # Only texts that lose words travel to their spans.
+    untouched = named.join(hit, "id", "left_anti").withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
+    touched = named.join(hit, "id", "left_semi").join(spans, "id")
+    return untouched.unionByName(touched).mapInArrow(keep, f"{key} bigint, n_words bigint, n_removed bigint, kept string")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
