@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm import decontamination, jaccard, mixing, sharding, toxicity
-from riskloom.llm.common import read_table, stored
+from riskloom.llm.common import filter_keys, read_table, stored
 
 SHARDS = 16
 
@@ -24,14 +24,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
-    others = jaccard.near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    others = jaccard.near_duplicates(docs).where("doc_id <> component_id")
+    return docs.join(filter_keys(others, "doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out the documents that hold a benchmark item."""
-    leaks = decontamination.find_leaks(docs, read_table(spark, data_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    leaks = decontamination.find_leaks(docs, read_table(spark, data_dir, "benchmark"))
+    return docs.join(filter_keys(leaks, "doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
