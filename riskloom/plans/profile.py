@@ -39,7 +39,8 @@ def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prof.column_kinds(_txn(spark, data_dir))
+    """Kinds of the columns that the stored table has, whatever schema readers declare."""
+    return prof.column_kinds(spark.read.parquet(tables.table_path(data_dir, "transactions")))
 
 
 def numeric_describe(spark: SparkSession, data_dir: str) -> DataFrame:
