@@ -34,10 +34,10 @@ def _clean(df: DataFrame, col: str) -> DataFrame:
     return df.select(x.alias("x")).filter(F.col("x").isNotNull() & ~F.isnan(F.col("x")))
 
 
-def _binned(values: DataFrame, scaled, start: float, width: float, bins: int, edge) -> DataFrame:
+def _binned(values: DataFrame, position, start: float, width: float, bins: int, edge) -> DataFrame:
     spark = values.sparkSession
     # Rounding may put the minimum just below the first edge and the maximum above the last.
-    idx = F.greatest(F.lit(0), F.least(F.floor((scaled - F.lit(start)) / F.lit(width)), F.lit(bins - 1))).cast("int")
+    idx = F.greatest(F.lit(0), F.least(F.floor(position), F.lit(bins - 1))).cast("int")
     counts = values.groupBy(idx.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
     spine = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
     lo_s = F.lit(start) + F.col("bin").cast("double") * F.lit(width)
@@ -46,11 +46,12 @@ def _binned(values: DataFrame, scaled, start: float, width: float, bins: int, ed
                     F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")))
 
 
-def equal_width_histogram(df: DataFrame, col: str, bins: int = 50) -> DataFrame:
+def equal_width_histogram(df: DataFrame, col: str, bins: int = 50, whole: bool = False) -> DataFrame:
     """``bins`` equal-width bins from min to max; the max falls in the last bin.
 
     A constant column spans min - 0.5 to max + 0.5.  Empty bins are kept; no
-    rows when there are no values.
+    rows when there are no values.  ``whole`` keeps whole numbers on a bin's
+    edge in that bin, where dividing by a rounded width might not.
     """
     values = _clean(df, col)
     st = values.agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi")).first()
@@ -60,7 +61,9 @@ def equal_width_histogram(df: DataFrame, col: str, bins: int = 50) -> DataFrame:
         start, width = st.lo - 0.5, 1.0 / bins
     else:
         start, width = st.lo, (st.hi - st.lo) / bins
-    return _binned(values, F.col("x"), start, width, bins, lambda c: c)
+        if whole:
+            return _binned(values, (F.col("x") - st.lo) * bins / (st.hi - st.lo), start, width, bins, lambda c: c)
+    return _binned(values, (F.col("x") - start) / width, start, width, bins, lambda c: c)
 
 
 def log_histogram(df: DataFrame, col: str, bins: int = 50) -> DataFrame:
@@ -74,7 +77,7 @@ def log_histogram(df: DataFrame, col: str, bins: int = 50) -> DataFrame:
         start, width = a - 0.5, 1.0 / bins
     else:
         start, width = a, (b - a) / bins
-    return _binned(values, F.log10(F.col("x")), start, width, bins, lambda c: F.pow(F.lit(10.0), c))
+    return _binned(values, (F.log10(F.col("x")) - start) / width, start, width, bins, lambda c: F.pow(F.lit(10.0), c))
 
 
 def _kernel_sums(grid: list[float], h: float):

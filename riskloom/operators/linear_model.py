@@ -49,3 +49,12 @@ def aligned_long(cust: DataFrame, weights: dict[str, float], key: str = "Custome
                         (F.col(n).cast("double") if n in present else F.lit(0.0)).alias("value"))
                for n in names]
     return cust.select(key, F.inline(F.array(*structs)))
+
+
+def contributions(cust: DataFrame, weights: dict[str, float], names: list[str], key: str = "CustomerId") -> DataFrame:
+    """(key, feature, value, contribution, rank): weight times distance from the mean, greatest first."""
+    mean = cust.agg(*[F.avg(n).alias(n) for n in names]).first()
+    parts = [F.struct((F.lit(weights.get(n, 0.0)) * (F.col(n) - F.lit(mean[n]))).alias("contribution"),
+                      F.lit(n).alias("feature"), F.col(n).cast("double").alias("value")) for n in names]
+    ranked = cust.select(key, F.posexplode(F.sort_array(F.array(*parts), asc=False)).alias("pos", "part"))
+    return ranked.select(key, "part.feature", "part.value", "part.contribution", (F.col("pos") + 1).alias("rank"))

@@ -233,6 +233,27 @@ def box_stats(df: DataFrame, col: str) -> DataFrame:
     )
 
 
+def conflicting_versions(df: DataFrame, key: str, amount: str) -> DataFrame:
+    """One row per key whose rows are not all copies: rows, versions, changed columns, range of ``amount``.
+
+    Copies are counted before the rows of a key meet, so a row repeated many
+    times costs one row per task.
+    """
+    versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    others = [c for c in df.columns if c != key]
+
+    def differs(c: str) -> Column:
+        mixed = (F.count(c) > 0) & (F.count(c) < F.count(F.lit(1)))
+        return mixed | ~F.min(c).eqNullSafe(F.max(c))
+
+    number = F.when(~F.isnan(amount), F.col(amount))
+    found = versions.groupBy(key).agg(
+        F.sum("__copies").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"),
+        F.array_compact(F.array(*[F.when(differs(c), F.lit(c)) for c in others])).alias("changed"),
+        F.min(number).alias("min_amount"), F.max(number).alias("max_amount"))
+    return found.where("n_versions > 1")
+
+
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """(a, b, r): pairwise-complete Pearson correlation of every ordered pair.
 

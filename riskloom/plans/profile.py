@@ -89,6 +89,30 @@ def customer_spend_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return hist.equal_width_histogram(spend, "Total_Spend", 50)
 
 
+def tx_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    counts = materialize(feat.transactions_per_customer(_txn(spark, data_dir)).select("n"))
+    return hist.equal_width_histogram(counts, "n", 50, whole=True)
+
+
+def customer_stats_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, deviation and quartiles of each per-customer measure."""
+    stats = materialize(feat.customer_spend_stats(_txn(spark, data_dir)).drop(feat.KEY))
+    return prof.describe(stats, stats.columns).withColumnRenamed("column", "measure")
+
+
+def customer_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smoothed distribution over customers of transaction count and net spend."""
+    measures = ["Tx_Count", "Total_Spend"]
+    stats = materialize(feat.customer_spend_stats(_txn(spark, data_dir)).select(*measures))
+    return reduce(DataFrame.unionByName, [
+        hist.kernel_density(stats, m, 200).select(F.lit(m).alias("measure"), "point", "x", "density") for m in measures])
+
+
+def transaction_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction ids delivered with differing contents, and the columns that differ."""
+    return prof.conflicting_versions(tables.raw_transactions(spark, data_dir), "TransactionId", "Amount")
+
+
 def tx_count_log_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = feat.transactions_per_customer(_txn(spark, data_dir))
     return hist.log_histogram(counts, "n", 50)

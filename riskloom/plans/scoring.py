@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.config import output_path
 from riskloom.functions import scoring as sf
+from riskloom.functions import time as tf
 from riskloom.operators import features as feat
 from riskloom.operators import linear_model as lm
 from riskloom.operators.requests import validate_requests
@@ -92,6 +93,22 @@ def client_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def score_drift_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean probability and high-risk share of each client's accepted requests per week (from Monday, UTC)."""
+    scored = _scored_requests(spark, data_dir, DEFAULT_MODEL).filter(F.col("error").isNull())
+    return scored.groupBy("client", F.trunc(tf.utc_date("received_at"), "week").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("n_scored"),
+        F.avg("risk_probability").alias("mean_probability"),
+        F.avg((F.col("risk") == 1).cast("double")).alias("high_share"))
+
+
+def score_explanations(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
+    """How much each feature raises or lowers a customer's linear score against the average customer."""
+    names = [f.name for f in tables.request_fields(spark, data_dir)]
+    cust = feat.customer_features(tables.transactions(spark, data_dir), names)
+    return lm.contributions(cust, tables.model_weights(spark, data_dir, model_id), names)
+
+
 def _customer_scores(spark: SparkSession, data_dir: str, model_id: str) -> DataFrame:
     names = [f.name for f in tables.request_fields(spark, data_dir)]
     cust = feat.customer_features(tables.transactions(spark, data_dir), names)

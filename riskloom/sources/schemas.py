@@ -54,5 +54,13 @@ MODEL_WEIGHTS = T.StructType([
     T.StructField("weight", T.DoubleType()),
 ])
 
+CREDIT_OUTCOMES = T.StructType([
+    T.StructField("outcome_id", T.LongType()),
+    T.StructField("CustomerId", T.StringType()),
+    T.StructField("granted_at", T.TimestampType()),
+    T.StructField("observed_at", T.TimestampType()),
+    T.StructField("defaulted", T.IntegerType()),
+])
+
 CUSTOMER_KEY = "CustomerId"
 LABEL = "is_high_risk"

@@ -67,6 +67,10 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, "score_requests"), schemas.SCORE_REQUESTS)
 
 
+def credit_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_parquet(spark, table_path(data_dir, "credit_outcomes"), schemas.CREDIT_OUTCOMES)
+
+
 @dataclass(frozen=True)
 class RequestField:
     name: str
@@ -93,6 +97,14 @@ def model_weights_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, "model_weights"), schemas.MODEL_WEIGHTS)
 
 
+def model_ids(spark: SparkSession, data_dir: str) -> list[str]:
+    """Names of the stored linear models, a list as small as the number of models."""
+    rows = model_weights_table(spark, data_dir).select("model_id").distinct().limit(MAX_SCHEMA_ROWS + 1).collect()
+    if len(rows) > MAX_SCHEMA_ROWS:
+        raise ValueError("model_weights holds too many models")
+    return sorted(r.model_id for r in rows)
+
+
 def model_weights(spark: SparkSession, data_dir: str, model_id: str) -> dict[str, float]:
     """Coefficients of one stored linear model, feature name to weight.
 
