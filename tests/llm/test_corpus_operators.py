@@ -152,6 +152,21 @@ def test_toxicity_on_held_out_rows(spark):
     assert np.mean([(r.toxicity >= 0.3) == bool(r.label) for r in got if r.label is not None]) > 0.95
 
 
+def test_toxicity_follows_the_true_share_when_the_sample_is_capped(spark, monkeypatch):
+    """The doubtful word is made up for this test: a quarter of the documents with it are toxic."""
+    monkeypatch.setattr(toxicity, "SAMPLE_ROWS", 200)
+    rng = random.Random(4)
+    rows = [(i, " ".join([*words(rng, 10), *(["grobnik"] if i % 10 < 4 else [])]), "en", int(i % 10 == 0)) for i in range(4000)]
+    data = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int").checkpoint()
+    model, _ = toxicity.fit_classifier(data.drop("toxic"), data.select("doc_id", "toxic"), ~toxicity.held_out())
+    got = toxicity.score_toxicity(data.drop("toxic"), model, {}).where(toxicity.held_out()).collect()
+    assert abs(np.mean([r.toxicity for r in got]) - 0.1) < 0.06
+    # Of 100 clean documents for each one drawn, the cut below the second toxic one takes in too many.
+    scores, labels = np.array([0.9, 0.8, 0.7, 0.1]), np.array([1, 0, 1, 0])
+    assert toxicity.best_threshold(scores, labels, np.ones(4)) == pytest.approx(0.4)
+    assert toxicity.best_threshold(scores, labels, np.array([1, 100, 1, 100])) == pytest.approx(0.85)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert not jaccard.near_duplicates(none).collect() and not substrings.drop_repeats(none).collect()
