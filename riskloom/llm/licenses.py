@@ -18,24 +18,43 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.common import read_table
 
-#: Customary notices by SPDX identifier.
+_GNU = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0} as published by the Free "
+        "Software Foundation, either version {1} of the License, or (at your option) any later version.")
+_CC = ("Licensed under CC {0} 4.0. This work is licensed under a Creative Commons {1} 4.0 International License.")
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+        "conditions are met")
+
+#: Customary notices by SPDX identifier, short forms first.
 TEMPLATES = {
+    "AGPL-3.0-or-later": "Licensed under the AGPL-3.0. " + _GNU.format("Affero General Public License", 3),
     "Apache-2.0": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with "
                   "the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-                    "following conditions are met",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-    "GPL-3.0-or-later": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-                        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
-                        "later version.",
+    "BSD-2-Clause": "Released under the BSD 2-Clause License. Released under the Simplified BSD License.",
+    "BSD-3-Clause": "Released under the BSD 3-Clause License. " + _BSD,
+    "CC-BY-4.0": _CC.format("BY", "Attribution"),
+    "CC-BY-NC-4.0": _CC.format("BY-NC", "Attribution-NonCommercial"),
+    "CC-BY-NC-ND-4.0": _CC.format("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+    "CC-BY-NC-SA-4.0": _CC.format("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    "CC-BY-ND-4.0": _CC.format("BY-ND", "Attribution-NoDerivatives"),
+    "CC-BY-SA-4.0": _CC.format("BY-SA", "Attribution-ShareAlike"),
+    "CC0-1.0": "Released under CC0 1.0. To the extent possible under law, the author has waived all copyright and related or neighboring "
+               "rights to this work. CC0 1.0 Universal Public Domain Dedication",
+    "GPL-2.0-or-later": "Licensed under the GPL-2.0. " + _GNU.format("General Public License", 2),
+    "GPL-3.0-or-later": "Licensed under the GPL-3.0. " + _GNU.format("General Public License", 3),
+    "ISC": "Released under the ISC License. Permission to use, copy, modify, and/or distribute this software for any purpose with or without "
+           "fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "LGPL-2.1-or-later": "Licensed under the LGPL-2.1. " + _GNU.format("Lesser General Public License", 2.1),
+    "LGPL-3.0-or-later": "Licensed under the LGPL-3.0. " + _GNU.format("Lesser General Public License", 3),
+    "LicenseRef-All-Rights-Reserved": "All rights reserved.",
     "MIT": "Released under the MIT License. Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
            "and associated documentation files (the \"Software\"), to deal in the Software without restriction",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
                "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    "Unlicense": "Released under the Unlicense. This is free and unencumbered software released into the public domain.",
 }
 #: A candidate block holds one of these words.
-HINTS = r"(?i)licen[sc]e|permission|redistribut"
+HINTS = (r"(?i)licen[sc]e|permission|redistribut|rights reserved|public domain|creative commons|all copyright|"
+         r"\bcc[ -]?(?:by|0|zero)\b|\b[al]?gpl|\bmpl\b")
 #: Share of a block's compressed size that its template has to save.
 LEAST_GAIN = 0.3
 #: Share of a block's words that may differ from the template's wording.

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -142,6 +143,14 @@ def test_license_notices(spark):
     assert got == [(1, 1, "MIT")]
 
 
+def test_every_license_is_found_by_its_short_and_long_notice(spark):
+    notices = [(name, n.strip()) for name, text in licenses.TEMPLATES.items() for n in re.split(r"(?<=[a-z0]\.) (?=Perm|This|Redis|Released|To the|CC0)", text)]
+    notices += [("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."), ("LicenseRef-All-Rights-Reserved", "All rights reserved.")]
+    rows = [(i, notice) for i, (_, notice) in enumerate(notices)]
+    got = {r.doc_id: r.license for r in licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [(got.get(i), notice) for i, notice in rows] == notices
+
+
 def test_toxicity_on_held_out_rows(spark):
     """The abusive word is made up for this test."""
     rng = random.Random(3)
