@@ -151,6 +151,17 @@ def test_every_license_is_found_by_its_short_and_long_notice(spark):
     assert [(got.get(i), notice) for i, notice in rows] == notices
 
 
+def test_licenses_inside_long_lines(spark):
+    """The prose around the notices is made up for this test."""
+    prose = "The survey of rivers took three summers and nobody in the village could say where the old bridge had been"
+    mit = " ".join(licenses.full_texts()["MIT"].split())
+    rows = [(1, mit[mit.index("Permission"):mit.index("conditions:") + 11]), (2, mit), (3, f"{prose}. Released under the MIT License. {prose}."),
+            (4, f"{prose} {prose}, under the MIT License or under the Apache License, Version 2.0, {prose}"),
+            (5, f"{prose} under the license of the state, with permission to use the water and to redistribute it. {prose}")]
+    got = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in got) == [(1, "MIT"), (2, "MIT"), (3, "MIT"), (4, "Apache-2.0"), (4, "MIT")]
+
+
 def test_toxicity_on_held_out_rows(spark):
     """The abusive word is made up for this test."""
     rng = random.Random(3)
