@@ -33,6 +33,13 @@ FURNITURE = re.compile(r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|com
                        r"header|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|search|share|sharing|"
                        r"sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])", re.IGNORECASE)
 
+#: Classes and roles that mark furniture inside an article, where only whole names count.
+IN_ARTICLE = re.compile(r"(?:^|\s)(?:ad|ads|advert\w*|breadcrumbs?|comments?|consent|contentinfo|cookies?|complementary|disqus|menu|nav|navbar|"
+                        r"navigation|newsletter|popup|promo|related|replies|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|"
+                        r"widget)(?=$|\s)", re.IGNORECASE)
+#: Elements whose ids are often made from the words of a heading.
+TITLED = frozenset("section h1 h2 h3 h4 h5 h6".split())
+
 
 class PageLines(HTMLParser):
     """Text blocks of a page in order, each as (text, inside an article?)."""
@@ -59,9 +66,14 @@ class PageLines(HTMLParser):
             self.open.pop()
         _, dropped, article = self.open[-1] if self.open else ("", False, False)
         if tag not in ("html", "body", "article", "main"):
-            marks = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
+            named = ("class", "role") if article or tag in TITLED else ("class", "id", "role")
+            marks = " ".join(v for k, v in attrs if k in named and v)
+            furniture = IN_ARTICLE if article else FURNITURE
+            # Highlighted program code has comments of its own.
+            code = any(name in ("pre", "code") for name, _, _ in self.open)
             # An article's own heading may stand in a header.
-            dropped = dropped or (tag in DROPPED and not (tag == "header" and article)) or bool(marks and FURNITURE.search(marks))
+            dropped = dropped or (tag in DROPPED and not (tag == "header" and article)) or bool(
+                marks and not code and furniture.search(marks))
         self.open.append((tag, dropped, article or tag in ("article", "main")))
 
     def handle_endtag(self, tag: str) -> None:

@@ -143,6 +143,14 @@ def test_license_notices(spark):
     assert got == [(1, 1, "MIT")]
 
 
+def test_articles_keep_sections_named_like_furniture():
+    page = ("<article><h1 class='entry-header'>Title</h1><section id='binary-search'>halves</section><section id='related-work'>others</section>"
+            "<div class='notice'>mind this</div><pre><span class='token comment'># why</span></pre><div class='ad'>buy</div>"
+            "<ul class='comments list'><li>first!</li></ul><div role='navigation'>next</div></article>")
+    assert [line for line, _ in html_text.page_lines(page)] == ["Title", "halves", "others", "mind this", "# why"]
+    assert [line for line, _ in html_text.page_lines("<section id='binary-search'>halves</section><div id='search-box'>go</div>")] == ["halves"]
+
+
 def test_every_license_is_found_by_its_short_and_long_notice(spark):
     notices = [(name, n.strip()) for name, text in licenses.TEMPLATES.items() for n in re.split(r"(?<=[a-z0]\.) (?=Perm|This|Redis|Released|To the|CC0)", text)]
     notices += [("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."), ("LicenseRef-All-Rights-Reserved", "All rights reserved.")]
