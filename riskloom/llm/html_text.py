@@ -1,8 +1,9 @@
 """Main text of web pages by differencing each page with its nearest neighbour.
 
 Pages of one host share their furniture.  Pages are ordered by host and URL
-path, each is paired with the page next to it, and their text lines are aligned
-by a longest common subsequence: shared lines are furniture and go.  Markup
+path, each is paired with the nearest page of other content, and their text lines
+are aligned by a longest common subsequence: shared lines are furniture and go.
+Copies of a page, such as print views, share its content and tell nothing.  Markup
 that names its purpose is taken at its word: lines of menus, headers, footers,
 adverts and the like always go, and lines of an article always stay, even if
 the neighbour carries the same article.
@@ -23,6 +24,10 @@ from riskloom.llm.common import read_table
 #: Elements whose content is never main text.
 DROPPED = frozenset("script style noscript template svg math iframe object canvas head title nav header footer aside form "
                     "button select textarea dialog menu audio video".split())
+#: Pages that share more than this part of the longer one's text have the same content.
+SAME_TEXT = 0.9
+#: Copies in a row that wait for a page of other content; further ones keep all lines.
+MOST_WAITING = 10_000
 #: Elements that hold nothing and have no end tag.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that start and end a block of text.
@@ -130,41 +135,67 @@ def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", html:
 
     Blocks are joined by line feeds and white space inside a block is one space.
     A null or empty page has the empty text.  A page whose URL is null, or that
-    has no neighbour on its host, keeps all lines that its markup allows.
+    has no neighbour of other content on its host, keeps all lines that its markup allows.
     Neighbours are looked for among the pages of a task, which hold a stretch of
     the URL order; a page with the same URL is no neighbour.
     """
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = None  # host, path and open lines of the page before
-        held = None  # a page that waits for its neighbour behind it
+        seen: list[dict] = []  # the last page of the host, and before it the last one that differs from it
+        waiting: list[dict] = []  # copies that have not met other content yet
         done: list[tuple] = []
 
-        def finish(page, neighbour):
-            lines, plain = page["lines"], [i for i, (_, inside) in enumerate(page["lines"]) if not inside]
-            gone = {plain[i] for i in shared_lines([lines[i][0] for i in plain], neighbour["plain"])} if neighbour and plain else set()
-            text = "\n".join(x for i, (x, _) in enumerate(lines) if i not in gone)
+        def finish(page, gone=frozenset()):
+            plain = [i for i, (_, inside) in enumerate(page["lines"]) if not inside]
+            gone = {plain[i] for i in gone}
+            text = "\n".join(x for i, (x, _) in enumerate(page["lines"]) if i not in gone)
             done.append((page["key"], page["url"], text, len(text)))
 
-        def near(a, b):
-            return a and b and a["host"] and a["host"] == b["host"] and a["url"] != b["url"]
+        def furniture(page, other):
+            """Places of the lines shared with ``other``; None if that has the same content."""
+            if page["url"] == other["url"]:
+                return None
+            places = shared_lines(page["plain"], other["plain"])
+            same = sum(len(page["plain"][i]) for i in places)
+            return None if same > SAME_TEXT * max(sum(map(len, p["plain"])) for p in (page, other)) else places
+
+        def release():
+            for page in waiting:
+                finish(page)
+            waiting.clear()
 
         for batch in batches:
             for row in batch.to_pylist():
                 lines = page_lines(row["html"])
                 page = {**row, "html": None, "lines": lines, "plain": [x for x, inside in lines if not inside]}
-                if held:
-                    finish(held, page if near(held, page) else None)
-                    held = None
-                if near(page, before):
-                    finish(page, before)
+                if not page["plain"] or not page["host"]:
+                    finish(page)
+                    continue
+                if seen and seen[-1]["host"] != page["host"]:
+                    release()
+                    seen.clear()
+                gone = furniture(page, seen[-1]) if seen else None
+                if gone is not None:
+                    for other in waiting:
+                        finish(other, furniture(other, page) or frozenset())
+                    waiting.clear()
+                    seen[:-1] = []
+                elif len(seen) == 2:
+                    gone = furniture(page, seen[0])
+                    seen.pop()
+                elif seen:
+                    seen.pop()
+                seen.append(page)
+                if gone is not None:
+                    finish(page, gone)
+                elif len(waiting) < MOST_WAITING:
+                    waiting.append(page)
                 else:
-                    held = page
-                before = page
+                    finish(page)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*done) if done else [()] * 4, types, strict=True)], names)
             done.clear()
-        if held:
-            finish(held, None)
+        release()
+        if done:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*done), types, strict=True)], names)
 
     names, types = [key, url, "text", "n_chars"], [pa.int64(), pa.string(), pa.string(), pa.int64()]

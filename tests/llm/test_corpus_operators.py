@@ -143,6 +143,16 @@ def test_license_notices(spark):
     assert got == [(1, 1, "MIT")]
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    """Pages without semantic tags; every second one has a print view, and the hosts lie in several partitions."""
+    page = "<div>Site {}</div><div>Top stories</div><p>{}</p><div>All about us</div>"
+    texts = {(h, n): f"story {n} of host {h} " + "abc"[n] * 200 for h in range(6) for n in range(3)}
+    rows = [(100 * h + 10 * n + copy, f"https://h{h}.example/{n}{'/print' * copy}", page.format(h, text))
+            for (h, n), text in texts.items() for copy in range(1 + (n != 1))]
+    got = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(5)).collect()
+    assert {r.page_id: r.text for r in got} == {i: texts[i // 100, i // 10 % 10] for i, _, _ in rows}
+
+
 def test_articles_keep_sections_named_like_furniture():
     page = ("<article><h1 class='entry-header'>Title</h1><section id='binary-search'>halves</section><section id='related-work'>others</section>"
             "<div class='notice'>mind this</div><pre><span class='token comment'># why</span></pre><div class='ad'>buy</div>"
