@@ -42,8 +42,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
 
     Returns ``key``, ``item_key``, ``n_shingles`` (of the item), ``n_shared``
     and ``containment``.  Texts without words hold nothing and are held by
-    nothing.  An item shorter than ``width`` words is found in documents that
-    consist of just these words.  Equal items are each reported.  Rows with one
+    nothing.  An item shorter than ``width`` words is found wherever a document
+    has just these words in a row.  Equal items are each reported.  Rows with one
     key count as one document; rows without a key are left out.
     """
     wanted = F.expr(f"cast((n * {percent} + 99) div 100 as int)")
@@ -51,12 +51,15 @@ def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
                    .select(item_key, F.array_sort(F.array_distinct(shingle_hashes(F.col("words"), width))).alias("shingles"))
                    .withColumn("n", F.size("shingles")).where("n > 0").dropDuplicates([item_key, "shingles"])
                    .withColumn("wanted", wanted), "benchmark-shingles")
+    # Items shorter than a shingle have one hash of all their words, so runs of that length are looked up too.
+    n_words = F.size(text_words(F.col(item_text)))
+    short = [r.n for r in items.select(n_words.alias("n")).where(f"n > 0 and n < {width}").distinct().collect()]
     # A document is first reduced to those of its shingles that any item has, which loses no match.
     asked = known.select(F.explode("shingles").alias("hash")).distinct()
     if asked.count() <= BROADCAST_HASHES:
         asked = F.broadcast(asked)
     held = stored(docs.select(F.col(key).alias("doc"), text_words(F.col(text)).alias("words"))
-                  .select("doc", F.explode(shingle_hashes(F.col("words"), width)).alias("hash"))
+                  .select("doc", F.explode(F.concat(*[shingle_hashes(F.col("words"), n) for n in (width, *short)])).alias("hash"))
                   .join(asked, "hash").groupBy("doc").agg(F.collect_set("hash").alias("held")), "benchmark-hits")
     sketches = known.select(item_key, F.explode(F.expr("slice(shingles, 1, n - wanted + 1)")).alias("hash"))
     candidates = held.select("doc", F.explode("held").alias("hash")).join(sketches, "hash").select("doc", item_key).distinct()

@@ -77,6 +77,14 @@ def test_leaks_are_found_inside_long_texts(spark, docs, texts):
     assert got == {(len(texts) - 1, 1), (len(texts) - 1, 2)}
 
 
+def test_short_items_are_found_inside_longer_texts(spark):
+    docs = spark.createDataFrame([(1, "they say the blue whale sings at night"), (2, "Blue whale"), (3, "a whale is blue"), (4, "whale"), (5, None)],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(1, "Blue whale!"), (2, "whale"), (3, "the blue whale sings")], "item_id long, text string")
+    got = sorted((r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, items).collect())
+    assert got == [(1, 1), (1, 2), (1, 3), (2, 1), (2, 2), (3, 2), (4, 2)]
+
+
 def test_mix_stays_within_one_block_of_the_weights(spark, docs, texts):
     weights = spark.createDataFrame([("a", 5.0), ("b", 3.0), ("c", 1.0), ("d", 0.5)], "source string, weight double")
     plan = sorted(mixing.period_schedule(weights, 97).collect(), key=lambda r: r.place)
