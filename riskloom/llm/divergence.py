@@ -1,8 +1,8 @@
 """How far the sources of a corpus differ in their words, language by language.
 
 Each map task folds its documents into stripes: for every term of a language,
-the number of documents that have it and its count in each source.  A full
-table of stripes is sent on and started anew, so a task's memory is bounded.
+the number of documents that have it and its count in each source.  After so
+much text it sends its stripes on and starts anew, so its memory is bounded.
 The stripes of a term then meet and are added up, and those of terms that enough
 documents have give every source's shares and the divergences between them.
 
@@ -13,7 +13,6 @@ of the rows.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -30,8 +29,9 @@ LEAST_DOCS = 10
 TOP_TERMS = 10
 #: What all shares of a distribution add up to, about.
 UNIT = 1_000_000_000
-#: Counts that a map task holds before it sends its stripes on.
-STRIPE_COUNTS = 400_000
+#: Text that a map task folds, in bytes, before it sends its stripes on.
+STRIPE_BYTES = 32 << 20
+BATCH_ROWS = 10_000
 #: Counts, or sums of pairs of sources, that one group compares at most.
 GROUP_CELLS = 4_000_000
 #: Groups that the terms of a language are dealt to, at least.
@@ -43,67 +43,90 @@ _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 el
 STRIPE = "lang string, term string, docs bigint, counts map<string,bigint>"
 
 
-def terms(text: str | None) -> list[bytes]:
-    """Runs of letters and non-ASCII signs, as UTF-8, with A-Z in lower case."""
-    return (text or "").encode("utf-8", "replace").translate(_LETTERS).split()
-
-
-def _as_batch(rows: list[tuple]) -> pa.RecordBatch:
-    lang, term, docs, counts = zip(*rows, strict=True)
-    return pa.RecordBatch.from_arrays([pa.array(lang, pa.string()), pa.array(term, pa.binary()).cast(pa.string()), pa.array(docs, pa.int64()),
-                                       pa.array([list(c.items()) for c in counts], pa.map_(pa.string(), pa.int64()))], ["lang", "term", "docs", "counts"])
+def _as_batch(lang, term, docs, sizes, sources, counts) -> pa.RecordBatch:
+    """Stripes from columns; ``sizes`` says how many of the ``sources`` and their ``counts`` belong to each."""
+    ends = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
+    return pa.RecordBatch.from_arrays([pa.array(lang, pa.string()), term, pa.array(docs, pa.int64()),
+                                       pa.MapArray.from_arrays(ends, pa.array(sources, pa.string()), pa.array(counts, pa.int64()))], ["lang", "term", "docs", "counts"])
 
 
 def fold_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stripes of the documents (lang, source, text), a term more than once if the table was full in between."""
-    stripes, held = {}, 0
+    """Stripes of the documents (lang, source, text), those of ``STRIPE_BYTES`` of text at a time."""
+    held, size = [], 0
     for batch in batches:
         for lang, source, text in zip(*(batch[c].to_pylist() for c in ("lang", "source", "text")), strict=True):
-            of_lang = stripes.setdefault(lang, {})
-            for term, n in Counter(terms(text)).items():
-                stripe = of_lang.get(term)
-                if stripe is None:
-                    stripe = of_lang[term] = [0, {}]
-                stripe[0] += 1
-                held += source not in stripe[1]
-                stripe[1][source] = stripe[1].get(source, 0) + n
-            if held >= STRIPE_COUNTS:
-                yield from _emit(stripes)
-                stripes, held = {}, 0
-    yield from _emit(stripes)
-
-
-def _emit(stripes: dict) -> Iterator[pa.RecordBatch]:
-    rows = []
-    for lang, of_lang in stripes.items():
-        for term, (docs, counts) in of_lang.items():
-            rows.append((lang, term, docs, counts))
-            if len(rows) == 10_000:
-                yield _as_batch(rows)
-                rows = []
-    if rows:
-        yield _as_batch(rows)
+            letters = text.encode("utf-8", "replace").translate(_LETTERS)
+            held.append((lang, source, letters))
+            size += len(letters)
+            if size >= STRIPE_BYTES:
+                yield from _stripes(*zip(*held, strict=True))
+                held, size = [], 0
+    if held:
+        yield from _stripes(*zip(*held, strict=True))
+
+
+def _stripes(langs: tuple[str, ...], sources: tuple[str, ...], letters: tuple[bytes, ...]) -> Iterator[pa.RecordBatch]:
+    """Terms are hashed to numbers, and their counts added up as numbers, one for each language, term and source."""
+    words = pc.ascii_split_whitespace(pa.array(letters, pa.binary()).cast(pa.string()))
+    table = words.flatten().dictionary_encode()
+    terms, term = table.dictionary, np.asarray(table.indices, np.int64)
+    doc = np.repeat(np.arange(len(letters)), np.diff(words.offsets))
+    blank = pc.index(terms, "").as_py()
+    term, doc = term[term != blank], doc[term != blank]
+    lang, source = pa.array(langs, pa.string()).dictionary_encode(), pa.array(sources, pa.string()).dictionary_encode()
+    lang_of, source_of = np.asarray(lang.indices, np.int64), np.asarray(source.indices, np.int64)
+
+    stripe = lang_of[doc] * len(terms) + term
+    cells, n = np.unique(stripe * len(source.dictionary) + source_of[doc], return_counts=True)
+    stripes, sizes = np.unique(cells // len(source.dictionary), return_counts=True)
+    once, _ = np.unique(doc * len(terms) + term, return_counts=True)  # with counts it sorts, which is faster here than hashing
+    docs = np.bincount(np.searchsorted(stripes, lang_of[once // len(terms)] * len(terms) + once % len(terms)), minlength=len(stripes))
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    for i in range(0, len(stripes), BATCH_ROWS):
+        rows = slice(i, i + BATCH_ROWS)
+        of = slice(ends[i], ends[min(i + BATCH_ROWS, len(stripes))])
+        yield _as_batch(lang.dictionary.take(pa.array(stripes[rows] // len(terms))), terms.take(pa.array(stripes[rows] % len(terms))), docs[rows],
+                        sizes[rows], source.dictionary.take(pa.array(cells[of] % len(source.dictionary))), n[of])
+
+
+def _merged(rows: pa.Table, starts: np.ndarray, least_docs: int) -> Iterator[pa.RecordBatch]:
+    """One stripe for each term whose rows begin at ``starts``, if enough documents have it."""
+    docs = np.add.reduceat(np.asarray(rows["docs"]), starts)
+    kept = docs >= least_docs
+    if not kept.any():
+        return
+    own = np.repeat(np.cumsum(kept) - 1, np.diff(starts, append=len(rows)))
+    wanted = np.repeat(kept, np.diff(starts, append=len(rows)))
+    counts = rows["counts"].filter(pa.array(wanted)).combine_chunks()
+    ends = np.asarray(counts.offsets)
+    sources = counts.keys.slice(ends[0], ends[-1] - ends[0]).dictionary_encode()
+    names, n = sources.dictionary, np.asarray(counts.items)[ends[0]:ends[-1]]
+    cell = np.repeat(own[wanted], np.diff(ends)) * len(names) + np.asarray(sources.indices)
+    order = np.argsort(cell, kind="stable")
+    cells, first = np.unique(cell[order], return_index=True)
+    firsts = pa.array(starts[kept])
+    yield _as_batch(rows["lang"].take(firsts).combine_chunks(), rows["term"].take(firsts).combine_chunks(), docs[kept],
+                    np.bincount(cells // len(names), minlength=kept.sum()), names.take(pa.array(cells % len(names))), np.add.reduceat(n[order], first))
 
 
 def _merging(least_docs: int):
     """Adds up the stripes of each term, which follow each other, and keeps the terms of enough documents."""
 
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, docs, counts, done = None, 0, {}, []
+        rest = None
         for batch in batches:
-            for lang, term, n_docs, more in zip(*(batch[c].to_pylist() for c in ("lang", "term", "docs", "counts")), strict=True):
-                if (lang, term) != now:
-                    if docs >= least_docs:
-                        done.append((*now, docs, counts))
-                    now, docs, counts = (lang, term), 0, {}
-                docs += n_docs
-                for source, n in more:
-                    counts[source] = counts.get(source, 0) + n
-            if done:
-                yield _as_batch([(lang, term.encode(), n, c) for lang, term, n, c in done])
-                done = []
-        if docs >= least_docs:
-            yield _as_batch([(now[0], now[1].encode(), docs, counts)])
+            if not len(batch):
+                continue
+            rows = pa.Table.from_batches([batch])
+            rows = (pa.concat_tables([rest, rows]) if rest else rows).combine_chunks()
+            new = [pc.not_equal(rows[c][1:], rows[c][:-1]) for c in ("lang", "term")]
+            starts = np.concatenate([[0], 1 + np.flatnonzero(pc.or_(*new))])
+            # The last term may go on in the next batch.
+            if len(starts) > 1:
+                yield from _merged(rows.slice(0, starts[-1]), starts[:-1], least_docs)
+            rest = rows.slice(starts[-1])
+        if rest:
+            yield from _merged(rest, np.array([0]), least_docs)
 
     return merge
 

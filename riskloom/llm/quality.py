@@ -63,7 +63,8 @@ def ngrams(text: str | None) -> np.ndarray:
     shapes = window_hashes(signs[short].tobytes(), 1)
     kinds = [words, _joined(words, 2), shapes, _joined(shapes, 2), _joined(shapes, 3)]
     found = np.concatenate([(mixed(k + np.uint64(i)) % np.uint64(BUCKETS)).astype(np.int32) for i, k in enumerate(kinds)])
-    return np.unique(found)
+    found.sort()
+    return found[np.diff(found, prepend=-1) > 0]
 
 
 def _descend(texts: list[np.ndarray], labels: np.ndarray, scales: np.ndarray) -> np.ndarray:

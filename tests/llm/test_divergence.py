@@ -49,9 +49,9 @@ ROWS = [
 
 
 @pytest.mark.parametrize("least_docs", [1, 2])
-@pytest.mark.parametrize("held", [5, 400_000])
+@pytest.mark.parametrize("held", [5, 1 << 20])
 def test_equals_the_plain_rule(spark, monkeypatch, least_docs, held):
-    monkeypatch.setattr(divergence, "STRIPE_COUNTS", held)
+    monkeypatch.setattr(divergence, "STRIPE_BYTES", held)
     docs = spark.createDataFrame([(i, *r, 1) for i, r in enumerate(ROWS)], "doc_id int, lang string, source string, text string, value int").repartition(3)
     found = divergence.source_divergence(docs, least_docs=least_docs, top_terms=3).collect()
     assert len(found) == len(set(found))
