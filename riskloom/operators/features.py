@@ -228,6 +228,12 @@ def customer_features(txn: DataFrame, feature_names: list[str], as_of: Column |
         *extra,
     )
     extra_names = agg.columns[len(agg.columns) - len(extra):] if extra else []
+    return _finished(agg, feature_names, snapshot, extra_names)
+
+
+def _finished(agg: DataFrame, feature_names: list[str], snapshot: Column, extra_names: list[str]) -> DataFrame:
+    """The feature table from each customer's aggregates."""
+    cats, chans = feature_vocabulary(feature_names)
     cat_cols = [f"Cat_{v}" for v in cats]
     ch_cols = [f"Ch_{v}" for v in chans]
     base = agg.select(
@@ -248,6 +254,37 @@ def customer_features(txn: DataFrame, feature_names: list[str], as_of: Column |
     return full.select(KEY, *cols, *extra_names)
 
 
+def running_rfm() -> dict:
+    """RFM and row count as sums that can be put together from parts: name to (aggregate, merge)."""
+    last, frequency, monetary = rfm_aggregates()
+    return {"last_time": (last, F.max), "Frequency": (frequency, F.sum), "Monetary": (monetary, F.sum),
+            "n_rows": (F.count(F.lit(1)), F.sum)}
+
+
+def running_features(feature_names: list[str]) -> dict:
+    """Everything that :func:`features_from_sums` needs, as sums that can be put together from parts."""
+    cats, chans = feature_vocabulary(feature_names)
+    hour = F.when(F.col(TS).isNotNull(), tf.utc_hour(TS)).cast("long")
+    counts = zip([f"Cat_{v}" for v in cats] + [f"Ch_{v}" for v in chans],
+                 wide_counts("Cat_", "ProductCategory", cats) + wide_counts("Ch_", "ChannelId", chans))
+    sums = {"hours": F.count(hour), "hour_sum": F.sum(hour), "hour_squares": F.sum(hour * hour)}
+    return running_rfm() | {name: (c, F.sum) for name, c in counts} | {name: (c, F.sum) for name, c in sums.items()}
+
+
+def features_from_sums(sums: DataFrame, feature_names: list[str]) -> DataFrame:
+    """The table of :func:`customer_features` from running sums, which include a row for the null key.
+
+    Hours are whole numbers, so their mean and deviation follow exactly from the
+    sums.
+    """
+    n, total = F.col("hours"), F.col("hour_sum")
+    spread = (n * F.col("hour_squares") - total * total) / (n * (n - 1))
+    agg = _keyed(sums).withColumn("Avg_Tx_Hour", F.when(n > 0, total / n).otherwise(0.0)).withColumn(
+        "Std_Tx_Hour", F.when(n > 1, F.sqrt(spread)).otherwise(0.0))
+    snapshot = sums.agg(tf.plus_hours(F.max("last_time"), 24).alias("snapshot")).scalar()
+    return _finished(agg, feature_names, snapshot, [])
+
+
 def fill_zero(df: DataFrame, cols: list[str]) -> DataFrame:
     """Replace missing feature values by 0."""
     return df.na.fill(0, cols)

@@ -183,7 +183,8 @@ def fit_proxy_label(rfm: DataFrame, k: int = 3, seed: int = 42) -> ProxyLabelFit
     """Fit scaler and clusters on customer RFM rows and pick the riskiest cluster.
 
     The risky cluster maximises mean raw Recency - Frequency - Monetary (raw
-    units, so Monetary usually decides); a tie goes to the lowest id.
+    units, so Monetary usually decides); a tie goes to the lowest id.  Without
+    customers the profile is empty and the riskiest cluster is 0.
     """
     base = materialize(rfm.select("CustomerId", *[F.col(c).cast("double").alias(c) for c in RFM],
                                   *[F.log1p(F.col(c).cast("double")).alias(LOG_COLS[c]) for c in RFM]))
@@ -195,8 +196,8 @@ def fit_proxy_label(rfm: DataFrame, k: int = 3, seed: int = 42) -> ProxyLabelFit
     clustered = points.withColumn("Cluster", nearest(km.centroids, zcols))
     profile = cluster_profile(clustered, km.centroids)
     prof_rows = profile.collect()
-    best = sorted(prof_rows, key=lambda r: (-(r.mean_recency - r.mean_frequency - r.mean_monetary), r.Cluster))[0]
-    model = ProxyLabelModel(scaler, km.centroids, int(best.Cluster))
+    riskiest = min(prof_rows, key=lambda r: (-(r.mean_recency - r.mean_frequency - r.mean_monetary), r.Cluster)).Cluster if prof_rows else 0
+    model = ProxyLabelModel(scaler, km.centroids, int(riskiest))
     return ProxyLabelFit(model, clustered, profile, km)
 
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators import histogram
-from riskloom.operators.labeling import stable_kmeans
+from riskloom.operators.labeling import fit_proxy_label, stable_kmeans
 from riskloom.operators.requests import validate_requests
 from riskloom.sources.tables import RequestField
 from riskloom.streaming.jobs import file_stream
@@ -17,6 +17,7 @@ BODIES = [
     ('{"Recency": 1}{"Recency": 2}', False), ('{"Recency": 1}}', False), ('{"Recency": 1} junk }', False), ('{"Recency": 1', False),
     ('[1]', False), ('5', False), ('', False), (' \n', False), (None, False), ('{"Recency": "1e400"}', False), ('{"Recency": "2.5"}', True),
     ('{"Recency": 1, "Frequency": 2.5}', False), ('{"Frequency": 1}', False),
+    ('{"Recency": 1},"x":1', False), ('{},"b":{"Recency": 1}', False), ('{"Recency": 1}, {"Recency": 1}', False), ('{"Recency": 1, "note": "a, b] }"}', True),
 ]
 
 
@@ -59,6 +60,11 @@ def test_clusters_do_not_depend_on_partitions(spark):
     assert len(found) == 1
 
 
+def test_labels_without_customers(spark):
+    fit = fit_proxy_label(spark.createDataFrame([], "CustomerId string, Recency bigint, Frequency bigint, Monetary double"))
+    assert fit.clustered.count() == fit.profile.count() == 0 and fit.model.riskiest == 0
+
+
 def test_fewer_points_than_clusters(spark):
     points = spark.createDataFrame([(0.0,), (0.0,), (5.0,)], "a double")
     assert sorted(stable_kmeans(points, ["a"]).sizes) == [0, 1, 2]

@@ -1,6 +1,8 @@
 """Streams equal their batch counterparts, also across a stop and restart."""
 
+import glob
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -10,7 +12,8 @@ from riskloom.plans import ingest
 from riskloom.plans.sql import reference_sql
 from riskloom.sources import schemas, tables
 from riskloom.streaming import jobs
-from riskloom.streaming.sink import read_appended, read_latest
+from riskloom.streaming import state as running
+from riskloom.streaming.sink import read_appended
 from tests.oracle import compare
 
 CASES = {
@@ -50,29 +53,67 @@ def _chunks(spark, src_dir, name, schema, parts):
             for i in range(parts)]
 
 
-def test_restart_loses_and_duplicates_nothing(spark, sf_small):
-    work = tempfile.mkdtemp(prefix="riskloom-stream-test-")
-    inbox, out, ckpt = os.path.join(work, "inbox"), os.path.join(work, "out"), os.path.join(work, "ckpt")
-    os.makedirs(inbox)
-    chunks = _chunks(spark, sf_small, "transactions", schemas.TRANSACTIONS, 4)
-
-    def drop(i):
-        chunks[i].coalesce(1).write.parquet(
-            os.path.join(inbox, f"part{i}.parquet"))
-
-    def run_once():
-        stream = jobs.file_stream(spark, inbox + "/*", schemas.TRANSACTIONS)
-        jobs._run(jobs.start_incremental_rfm(stream, out, ckpt))
-
-    drop(0)
-    drop(1)
-    run_once()
-    run_once()          # a restart with nothing new must change nothing
-    drop(2)
-    drop(3)
-    run_once()
-    got = read_latest(spark, out, ["CustomerId"], jobs.RFM_STATE_SCHEMA)
-    compare(got, sf_small, reference_sql("incremental_customer_rfm"), key=["CustomerId"])
+def _deliveries(spark, sf_small, parts):
+    """An empty feed folder beside the other tables, and a function that adds the next part of the transactions to it."""
+    data = tempfile.mkdtemp(prefix="riskloom-stream-test-")
+    for name in ("request_fields", "model_weights"):
+        shutil.copy(tables.table_path(sf_small, name), data)
+    chunks = iter(_chunks(spark, sf_small, "transactions", schemas.TRANSACTIONS, parts))
+
+    def deliver():
+        next(chunks).coalesce(1).write.mode("append").parquet(tables.table_path(data, "transactions"))
+
+    return data, deliver
+
+
+def test_customer_state_goes_on_after_a_stop(spark, sf_small, monkeypatch):
+    """Each run takes in only what is new; a batch repeated after a stop counts once, folded in or not."""
+    data, deliver = _deliveries(spark, sf_small, 4)
+    deliver()
+    jobs.incremental_customer_rfm(spark, data)
+    before = jobs.incremental_customer_rfm(spark, data).toPandas()  # nothing new
+    state = jobs.rfm_state(spark, jobs.state_path(spark, data, "incremental_customer_rfm"))
+    assert state.files().count() == 1 and before["n_rows"].sum() == spark.read.parquet(data + "/transactions.parquet").where("CustomerId is not null").count()
+
+    write, stops = running.write_batch, iter([False, True, False])
+
+    def stopping(df, path, batch_id):
+        if next(stops, False):
+            raise RuntimeError("stopped between two writes")
+        write(df, path, batch_id)
+
+    deliver()
+    monkeypatch.setattr(running, "write_batch", stopping)
+    with pytest.raises(Exception, match="stopped"):
+        jobs.incremental_customer_rfm(spark, data)
+    monkeypatch.setattr(running, "write_batch", write)
+    state.fold()
+    deliver()
+    deliver()
+    compare(jobs.incremental_customer_rfm(spark, data), sf_small, reference_sql("incremental_customer_rfm"), key=["CustomerId"])
+
+
+def test_live_scores_equal_batch_scores(spark, sf_small):
+    """Three deliveries, with a new session for each, end in the scores over the whole feed."""
+    data, deliver = _deliveries(spark, sf_small, 3)
+    for _ in range(3):
+        deliver()
+        scores = jobs.live_customer_scores(spark.newSession(), data)
+        compare(scores, data, reference_sql("customer_credit_scores"), key=["CustomerId"])
+    names = [f.name for f in tables.request_fields(spark, data)]
+    assert jobs.feature_state(spark, jobs.state_path(spark, data, "live_customer_scores", *names), names).files().count() == 3
+
+
+def test_changed_files_are_refused(spark, sf_small):
+    data, deliver = _deliveries(spark, sf_small, 3)
+    deliver()
+    deliver()
+    state = os.path.join(data, "state")
+    jobs.incremental_customer_rfm(spark, data, state)
+    path = glob.glob(data + "/transactions.parquet/*.parquet")[1]
+    os.utime(path, (1, 1))
+    with pytest.raises(ValueError, match="changed"):
+        jobs.incremental_customer_rfm(spark, data, state)
 
 
 def test_request_stream_restart(spark, sf_small):
