@@ -79,7 +79,7 @@ def information_value(df: DataFrame, features: list[str] = WOE_FEATURES, target:
     extra = {}
     order = list(features)
     if amount:
-        deciles = exact_quantiles(df, amount, [i / 10 for i in range(1, 10)]).get("")
+        deciles = exact_quantiles(df, [amount], [i / 10 for i in range(1, 10)]).get(amount)
         x = F.col(amount).cast("double")
         if deciles:
             bucket = sum((F.lit(q) < x).cast("int") for q in deciles)

@@ -8,8 +8,6 @@ aggregated (value, n) rows, whose size is the number of distinct values.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -80,10 +78,7 @@ def describe(df: DataFrame, cols: list[str]) -> DataFrame:
         F.stddev_samp(F.col(c).cast("double")).alias("std"),
         F.min(F.col(c)).cast("double").alias("min"), F.max(F.col(c)).cast("double").alias("max"),
     ).alias(c) for c in cols]).first()
-    long = reduce(lambda a, b: a.unionByName(b),
-                  [df.select(F.lit(c).alias("column"), F.col(c).cast("double").alias("v")) for c in cols])
-    known = {c: int(agg[c]["count"]) for c in cols}
-    qs = exact_quantiles(long, "v", [0.25, 0.5, 0.75], group_col="column", counts=known)
+    qs = exact_quantiles(df, cols, [0.25, 0.5, 0.75])
     rows = []
     for c in cols:
         s = agg[c]
@@ -214,7 +209,7 @@ def key_insights(txn: DataFrame) -> DataFrame:
 def box_stats(df: DataFrame, col: str) -> DataFrame:
     """Quartiles, 1.5 IQR whiskers and the outlier count of one column."""
     spark = df.sparkSession
-    q = exact_quantiles(df, col, [0.25, 0.5, 0.75]).get("")
+    q = exact_quantiles(df, [col], [0.25, 0.5, 0.75]).get(col)
     schema = ("n bigint, q1 double, median double, q3 double, iqr double, "
               "whisker_lo double, whisker_hi double, n_outliers bigint")
     if q is None:

@@ -1,178 +1,107 @@
 """Exact and approximate quantiles that never gather a column into one task.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
-buffer, which does not survive a large table.  ``exact_quantiles`` instead
-selects the needed order statistics in a few distributed passes:
-
-1. one aggregate gives each group's count and ``percentile_approx``
-   brackets around every needed rank;
-2. one aggregate counts, per needed rank, the values below and inside its
-   bracket, which proves the rank lies inside it (brackets that fail, or
-   hold too many values, are narrowed again over their own candidates);
-   a group of at most MAX_CANDIDATES values skips steps 1 and 2;
-3. the few candidates inside each bracket are counted per distinct value
-   and a running count over them picks the exact order statistic.
-
-Only per-rank scalars (bracket ends and counts) reach the Spark driver.
-Quantiles interpolate linearly: position q (n - 1) in sorted order.
+buffer, which does not survive a large table.  ``order_statistics`` instead
+closes in on the wanted ranks digit by digit.  Each pass cuts the range in which
+a rank lies into ``DIGITS`` equal steps and counts the values in each, for all
+columns and ranks in one scan and one grouped count; the step that holds the rank
+is the next range, from its smallest to its largest value.  A range that holds a
+single value is the answer.
+
+Only the counts of the steps reach the Spark driver, at most ``DIGITS`` for each
+wanted rank.  Quantiles interpolate linearly: position q (n - 1) in sorted order.
 """
 
 from __future__ import annotations
 
 import math
+import sys
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+DIGITS = 512
 APPROX_ACCURACY = 10_000
-MAX_CANDIDATES = 2_000_000
-MAX_ROUNDS = 8
 
 
 @dataclass
-class _Target:
-    tid: int
-    group: object
-    k: int              # 0-based rank wanted within the group
-    n: int              # values in the group
-    lo: float | None = None
-    hi: float | None = None
-    below: int = 0      # values strictly below lo
-    inside: int = 0     # values within [lo, hi]
-
-
-def _values(df: DataFrame, value_col: str, group_col: str | None) -> DataFrame:
-    g = F.col(group_col).cast("string") if group_col else F.lit("")
-    return (df.select(g.alias("g"), F.col(value_col).cast("double").alias("x"))
-            .filter(F.col("x").isNotNull() & ~F.isnan(F.col("x"))))
-
-
-def _spec(vals: DataFrame, targets: list[_Target]) -> DataFrame:
-    """The per-rank bracket table: a few rows per requested quantile, broadcast."""
-    rows = [(t.tid, t.group, t.lo, t.hi, t.k - t.below) for t in targets]
-    return vals.sparkSession.createDataFrame(
-        rows, "tid int, g_t string, lo double, hi double, r long")
-
-
-def _candidates(vals: DataFrame, spec: DataFrame) -> DataFrame:
-    """Values of each target's group inside its current bracket (NULL ends are open)."""
-    cond = (F.col("g") == F.col("g_t")) \
-        & (F.col("lo").isNull() | (F.col("x") >= F.col("lo"))) \
-        & (F.col("hi").isNull() | (F.col("x") <= F.col("hi")))
-    return vals.join(F.broadcast(spec), cond, "inner")
-
-
-def _bracket_round(vals: DataFrame, targets: list[_Target]) -> None:
-    """Narrow each target's bracket with a sketch of its current candidates."""
-    margin = 3.0 / APPROX_ACCURACY
-    wanted = {}
-    for t in targets:
-        c, r = t.inside, t.k - t.below
-        frac = r / max(c - 1, 1)
-        wanted[t.tid] = (max(0.0, frac - margin), min(1.0, frac + margin))
-    fracs = sorted({p for pair in wanted.values() for p in pair})
-    index = {p: i for i, p in enumerate(fracs)}
-    sketch = _candidates(vals, _spec(vals, targets)).groupBy("tid").agg(
-        F.percentile_approx("x", F.array(*[F.lit(p) for p in fracs]), APPROX_ACCURACY).alias("qs"))
-    got = {r.tid: r.qs for r in sketch.collect()}
-    for t in targets:
-        qs = got.get(t.tid)
-        if qs is not None:
-            p_lo, p_hi = wanted[t.tid]
-            t.lo, t.hi = qs[index[p_lo]], qs[index[p_hi]]
-
-
-def _verify(vals: DataFrame, targets: list[_Target]) -> None:
-    """Exact counts below and inside each bracket, all targets in one pass."""
-    joined = vals.join(F.broadcast(_spec(vals, targets)), F.col("g") == F.col("g_t"), "inner")
-    res = joined.groupBy("tid").agg(
-        F.count_if(F.col("lo").isNotNull() & (F.col("x") < F.col("lo"))).alias("below"),
-        F.count_if((F.col("lo").isNull() | (F.col("x") >= F.col("lo")))
-                   & (F.col("hi").isNull() | (F.col("x") <= F.col("hi")))).alias("inside"),
-    )
-    got = {r.tid: (r.below, r.inside) for r in res.collect()}
-    for t in targets:
-        t.below, t.inside = got.get(t.tid, (0, 0))
-
-
-def _select(vals: DataFrame, targets: list[_Target]) -> dict[int, float]:
-    """Pick the exact order statistic inside each proven bracket.
-
-    Targets sharing a bracket (for instance every quantile of a small group,
-    whose bracket is the whole group) share one candidate set, so candidates
-    are counted once per distinct value and set, and a running count over
-    each set locates all of its ranks at once.
+class _Range:
+    """Values of a column from ``lo`` to ``hi``, after ``below`` smaller ones, and the ranks among them that are wanted."""
+    column: int
+    lo: float
+    hi: float
+    below: int
+    ranks: list[int]
+
+
+LARGEST = "1.7976931348623157e308D"
+
+
+def long_values(df: DataFrame, columns: list[str]) -> DataFrame:
+    """(column, x): the values of each column by its place in ``columns``, as doubles.
+
+    NULL and NaN are left out, and infinities become the largest doubles.
     """
-    spark = vals.sparkSession
-    sets: dict[tuple, int] = {}
-    for t in targets:
-        sets.setdefault((t.group, t.lo, t.hi), len(sets))
-    set_rows = [(sid, g, lo, hi) for (g, lo, hi), sid in sets.items()]
-    set_df = spark.createDataFrame(set_rows, "sid int, g_t string, lo double, hi double")
-    want = spark.createDataFrame([(t.tid, sets[(t.group, t.lo, t.hi)], t.k - t.below) for t in targets],
-                                 "tid int, sid int, r long")
-    per_value = _candidates(vals, set_df).groupBy("sid", "x").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy("sid").orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = per_value.withColumn("upto", F.sum("c").over(w))
-    hit = running.join(F.broadcast(want), "sid", "inner").filter(
-        (F.col("upto") - F.col("c") <= F.col("r")) & (F.col("r") < F.col("upto")))
-    return {r.tid: r.x for r in hit.select("tid", "x").collect()}
-
-
-def _settled(t: _Target) -> bool:
-    proven = t.below <= t.k < t.below + t.inside
-    small = t.inside <= MAX_CANDIDATES or (t.lo is not None and t.lo == t.hi)
-    return proven and small
-
-
-def exact_quantiles(df: DataFrame, value_col: str, probs: list[float],
-                    group_col: str | None = None,
-                    counts: dict[str, int] | None = None) -> dict[str, list[float]]:
-    """Exact linearly interpolated quantiles of ``value_col`` per group.
-
-    Returns {group: [value per prob]}; NULL and NaN values are ignored, and a
-    group with no values is absent.  With no ``group_col`` the key is "".
+    cells = F.array(*[F.struct(F.lit(i).alias("column"), F.col(f"`{c}`").cast("double").alias("x")) for i, c in enumerate(columns)])
+    return (df.select(F.inline(cells)).where("x is not null and not isnan(x)")
+            .withColumn("x", F.expr(f"greatest(least(x, {LARGEST}), -{LARGEST})")))
+
+
+#: Number of the step of a range in which ``x`` lies; it never falls as x rises.
+_STEP = f"""cast(least(floor({{digits}} * if(hi - lo <= {LARGEST}, (x - lo) / (hi - lo), (x / 2 - lo / 2) / (hi / 2 - lo / 2))), {{digits}} - 1) as int)"""
+
+
+def order_statistics(df: DataFrame, columns: list[str], ranks_of: Callable[[int], Iterable[int]]) -> dict[str, tuple[int, dict[int, float]]]:
+    """For each column the number of its values and those at the ranks (from 0) that ``ranks_of`` names for this number.
+
+    NULL and NaN are no values.
     """
-    vals = _values(df, value_col, group_col)
-    counts = {r.g: r.n for r in vals.groupBy("g").agg(F.count(F.lit(1)).alias("n")).collect()}
-    targets: list[_Target] = []
-    needed: dict[tuple, int] = {}
-    for g, n in counts.items():
-        for q in probs:
-            pos = q * (n - 1)
-            for k in sorted({int(math.floor(pos)), int(math.ceil(pos))}):
-                if (g, k) not in needed:
-                    needed[(g, k)] = len(targets)
-                    targets.append(_Target(len(targets), g, k, n, inside=n))
-    if not targets:
-        return {}
-    # a group small enough to rank whole needs no brackets; larger ones are
-    # bracketed with sketches and proven with exact counts, round by round
-    for _ in range(MAX_ROUNDS):
-        pending = [t for t in targets if not _settled(t)]
-        if not pending:
-            break
-        for t in pending:
-            if not (t.below <= t.k < t.below + t.inside):
-                # an approximate bracket missed the rank: reopen the whole group
-                t.lo, t.hi, t.below, t.inside = None, None, 0, t.n
-        _bracket_round(vals, pending)
-        _verify(vals, pending)
-    for t in targets:
-        if not (t.below <= t.k < t.below + t.inside):
-            t.lo, t.hi, t.below, t.inside = None, None, 0, t.n
-    picked = _select(vals, targets)
-    out: dict[str, list[float]] = {}
-    for g, n in counts.items():
-        row = []
-        for q in probs:
-            pos = q * (n - 1)
-            lo_k, hi_k = int(math.floor(pos)), int(math.ceil(pos))
-            v_lo, v_hi = picked[needed[(g, lo_k)]], picked[needed[(g, hi_k)]]
-            row.append(v_lo + (pos - lo_k) * (v_hi - v_lo))
-        out[g] = row
+    values = long_values(df, columns)
+    found: dict[str, tuple[int, dict[int, float]]] = {c: (0, {}) for c in columns}
+    ranges = []
+    for r in values.groupBy("column").agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi")).collect():
+        found[columns[r["column"]]] = (r["n"], {})
+        ranges.append(_Range(r["column"], r["lo"], r["hi"], 0, sorted(set(ranks_of(r["n"])))))
+    while True:
+        for r in ranges:
+            if r.lo == r.hi:
+                value = math.copysign(math.inf, r.lo) if abs(r.lo) == sys.float_info.max else r.lo
+                found[columns[r.column]][1].update(dict.fromkeys(r.ranks, value))
+        ranges = [r for r in ranges if r.lo < r.hi and r.ranks]
+        if not ranges:
+            return found
+        # One row for each wanted rank at most.  Ranges of a column don't overlap, so a value meets one of them or none.
+        wanted = df.sparkSession.createDataFrame([(r.column, i, r.lo, r.hi) for i, r in enumerate(ranges)], "column int, of int, lo double, hi double")
+        counts = (values.join(F.broadcast(wanted), (values["column"] == wanted["column"]) & F.expr("x between lo and hi"))
+                  .groupBy("of", F.expr(_STEP.format(digits=DIGITS)).alias("step"))
+                  .agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi")).collect())
+        steps: dict[int, list] = {}
+        for row in sorted(counts, key=lambda row: (row["of"], row["step"])):
+            steps.setdefault(row["of"], []).append(row)
+        narrower = []
+        for i, r in enumerate(ranges):
+            below = r.below
+            for row in steps[i]:
+                inside = [k for k in r.ranks if below <= k < below + row["n"]]
+                if inside:
+                    narrower.append(_Range(r.column, row["lo"], row["hi"], below, inside))
+                below += row["n"]
+        ranges = narrower
+
+
+def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> dict[str, list[float]]:
+    """Exact linearly interpolated quantiles of each column; a column without values is left out."""
+    def ends(q: float, n: int) -> tuple[int, int]:
+        return int(math.floor(q * (n - 1))), int(math.ceil(q * (n - 1)))
+
+    out = {}
+    for name, (n, at) in order_statistics(df, columns, lambda n: [k for q in probs for k in ends(q, n)]).items():
+        if n:
+            pairs = [(q * (n - 1), *ends(q, n)) for q in probs]
+            out[name] = [at[lo] + (pos - lo) * (at[hi] - at[lo]) if hi > lo else at[lo] for pos, lo, hi in pairs]
     return out
 
 
@@ -182,7 +111,7 @@ QUANTILE_SCHEMA = T.StructType([T.StructField("q", T.DoubleType()), T.StructFiel
 def approx_quantiles(df: DataFrame, value_col: str, probs: list[float],
                      accuracy: int = APPROX_ACCURACY) -> DataFrame:
     """One bounded-memory pass: (q, value) with rank error at most n / accuracy."""
-    vals = _values(df, value_col, None)
+    vals = df.select(F.col(value_col).cast("double").alias("x")).where("x is not null and not isnan(x)")
     qs = vals.agg(F.percentile_approx("x", F.array(*[F.lit(float(p)) for p in probs]), accuracy).alias("v"))
     return (qs.select(F.posexplode("v").alias("i", "value"))
             .select(F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("i") + 1).alias("q"),

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.config import output_path
+from riskloom.config import materialize, output_path
 from riskloom.functions import scoring as sf
 from riskloom.functions import time as tf
+from riskloom.operators import drift
 from riskloom.operators import features as feat
 from riskloom.operators import linear_model as lm
 from riskloom.operators.requests import validate_requests
@@ -102,6 +103,14 @@ def score_drift_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg((F.col("risk") == 1).cast("double")).alias("high_share"))
 
 
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of the accepted scoring requests has moved from the customers' features."""
+    names = [f.name for f in tables.request_fields(spark, data_dir)]
+    customers = materialize(feat.customer_features(tables.transactions(spark, data_dir), names).select(*names))
+    requests = validated_requests(spark, data_dir).where("valid").select(*names)
+    return drift.stability_report(customers, requests, names)
+
+
 def score_explanations(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
     """How much each feature raises or lowers a customer's linear score against the average customer."""
     names = [f.name for f in tables.request_fields(spark, data_dir)]
