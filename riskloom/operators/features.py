@@ -103,14 +103,6 @@ def wide_counts(prefix: str, column: str, values: list[str]) -> list[Column]:
     return [F.count_if(F.col(column) == F.lit(v)).alias(f"{prefix}{v}") for v in values]
 
 
-def category_counts_wide(txn: DataFrame, categories: list[str]) -> DataFrame:
-    return _keyed(txn).groupBy(KEY).agg(*wide_counts("Cat_", "ProductCategory", categories))
-
-
-def channel_counts_wide(txn: DataFrame, channels: list[str]) -> DataFrame:
-    return _keyed(txn).groupBy(KEY).agg(*wide_counts("Ch_", "ChannelId", channels))
-
-
 def hour_aggregates() -> list[Column]:
     hour = F.when(F.col(TS).isNotNull(), tf.utc_hour(TS))
     return [

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.config import materialize
+from riskloom.config import materialize, output_path
 from riskloom.operators import features as feat
+from riskloom.operators import vocabulary
 from riskloom.sources import tables
 
 DEFAULT_AS_OF = "2026-10-01 00:00:00+00:00"
@@ -89,3 +90,18 @@ def model_input_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     names = model_feature_names(spark, data_dir)
     cust = feat.customer_features(tables.transactions(spark, data_dir), names)
     return cust.select("CustomerId", F.array(*[F.col(n).cast("double") for n in names]).alias("features"))
+
+
+def learned_feature_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the category and channel count columns, and compare them with those of the current model inputs.
+
+    The list and the customer table with these columns are written for the next
+    model fit.
+    """
+    txn = tables.transactions(spark, data_dir)
+    usage = materialize(vocabulary.column_usage(txn))
+    base = output_path(spark, "learned_feature_columns")
+    columns = vocabulary.learn_columns(usage, f"{base}/columns")
+    vocabulary.customer_counts(tables.transactions(vocabulary.exact_names(spark), data_dir), columns).write.parquet(f"{base}/customers")
+    own = [n for n in model_feature_names(spark, data_dir) if n.startswith(tuple(vocabulary.SOURCES))]
+    return vocabulary.compare_columns(usage, own)

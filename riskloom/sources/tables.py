@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.sources import schemas
@@ -43,24 +43,47 @@ def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return amount_nan_as_null(raw_transactions(spark, data_dir))
 
 
+def _csv_fields(spark: SparkSession, path: str) -> DataFrame:
+    """The text of each declared transaction column; empty fields and columns that the file lacks are NULL."""
+    raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", False).option("multiLine", True).csv(path)
+    return raw.select(*[(F.nullif(F.col(f"`{c}`"), F.lit("")) if c in raw.columns else F.lit(None).cast("string")).alias(c)
+                        for c in schemas.TRANSACTION_COLUMNS])
+
+
+def _typed(field) -> Column:
+    """A text field as its declared type; NULL if it holds no such value."""
+    if field.dataType.typeName() == "timestamp":
+        return F.try_to_timestamp(F.col(field.name))
+    value = F.col(field.name).try_cast(field.dataType)
+    return F.when(~F.isnan(value), value) if field.dataType.typeName() == "double" else value
+
+
 def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV export of the feed with a header, typed by the declared schema.
 
     Columns are matched by header name; the timestamp is parsed as ISO-8601.
-    Unknown columns are ignored and absent ones become NULL.
+    Unknown columns are ignored, and absent ones and unreadable values become
+    NULL.  Quoted fields may hold line breaks, so each file is read by one task:
+    deliver a large feed as many files.
+    """
+    return _csv_fields(spark, path).select(*[_typed(f).alias(f.name) for f in schemas.TRANSACTIONS.fields])
+
+
+def load_transactions_csv(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """Write the CSV feed as a typed Parquet table and report how well each column could be read.
+
+    Returns column, n_rows, n_read, n_missing (empty fields) and n_unreadable
+    (fields that hold no value of the column's type), counted while the table is
+    written.
     """
-    raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", False).csv(path)
-    present = set(raw.columns)
-    cols = []
-    for field in schemas.TRANSACTIONS.fields:
-        if field.name in present:
-            if field.dataType.typeName() == "timestamp":
-                cols.append(F.try_to_timestamp(F.col(field.name)).alias(field.name))
-            else:
-                cols.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return amount_nan_as_null(raw.select(*cols))
+    counted = Observation("csv")
+    fields = schemas.TRANSACTIONS.fields
+    both = _csv_fields(spark, path).select("*", *[_typed(f).alias(f"__{f.name}") for f in fields])
+    counts = [F.count(F.lit(1)).alias("rows"), *[F.count(f.name).alias(f.name) for f in fields], *[F.count(f"__{f.name}").alias(f"__{f.name}") for f in fields]]
+    both.observe(counted, *counts).select(*[F.col(f"__{f.name}").alias(f.name) for f in fields]).write.parquet(out)
+    n = counted.get
+    rows = [(f.name, n["rows"], n[f"__{f.name}"], n["rows"] - n[f.name], n[f.name] - n[f"__{f.name}"]) for f in fields]
+    return spark.createDataFrame(rows, "column string, n_rows bigint, n_read bigint, n_missing bigint, n_unreadable bigint")
 
 
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,11 +146,12 @@ def model_weights(spark: SparkSession, data_dir: str, model_id: str) -> dict[str
 
 
 #: CSV options that keep text exactly as it is (Spark's writer trims white
-#: space by default) and write instants with their offset.
+#: space by default), double the quotes in it and write instants with their offset.
 CSV_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "escape": '"',
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 

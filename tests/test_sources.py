@@ -45,3 +45,24 @@ def test_feature_table_csv_round_trip(spark, sf_small):
         diff = joined.filter(F.abs(F.col(f"b.{n}").cast("double") - F.col(f"c.{n}").cast("double"))
                              > 1e-9 * (1 + F.abs(F.col(f"c.{n}").cast("double")))).count()
         assert diff == 0, n
+
+
+def test_csv_load_counts_what_it_cannot_read(spark):
+    """Text survives exactly; an unreadable value costs neither its row nor the row's other values."""
+    work = tempfile.mkdtemp(prefix="riskloom-csv-")
+    header = "TransactionId,Amount,Value,TransactionStartTime,ProductCategory,Unknown\n"
+    # Deliberately broken fields, made up for this test.
+    lines = ['t1,1.5,2,2026-01-02T03:04:05.678901Z," a ""b"", c\r\nd ",x\n', "t2,n/a,12.5,2026-02-30 00:00:00,,\n", 't3,NaN,,,"",\n', "t4,-1e3,7,2026-03-01 00:00:00,\\n,\n"]
+    for i, part in enumerate((lines[:2], lines[2:])):
+        with open(os.path.join(work, f"feed{i}.csv"), "w", newline="") as f:
+            f.write(header + "".join(part))
+    report = {r["column"]: tuple(r)[1:] for r in tables.load_transactions_csv(spark, work + "/*.csv", work + "/out").collect()}
+    assert list(report) == schemas.TRANSACTION_COLUMNS
+    assert report["TransactionId"] == (4, 4, 0, 0) and report["AccountId"] == (4, 0, 4, 0)
+    assert report["Amount"] == (4, 2, 0, 2) and report["Value"] == (4, 2, 1, 1)
+    assert report["TransactionStartTime"] == (4, 2, 1, 1) and report["ProductCategory"] == (4, 2, 2, 0)
+    loaded = spark.read.parquet(work + "/out")
+    assert loaded.schema == schemas.TRANSACTIONS
+    rows = {r["TransactionId"]: r for r in loaded.collect()}
+    assert rows["t1"]["ProductCategory"] == ' a "b", c\r\nd ' and rows["t1"]["TransactionStartTime"].microsecond == 678901
+    assert rows["t4"]["ProductCategory"] == "\\n" and (rows["t4"]["Amount"], rows["t4"]["Value"]) == (-1000.0, 7)
