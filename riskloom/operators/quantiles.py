@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -40,13 +40,13 @@ class _Range:
 LARGEST = "1.7976931348623157e308D"
 
 
-def long_values(df: DataFrame, columns: list[str]) -> DataFrame:
-    """(column, x): the values of each column by its place in ``columns``, as doubles.
+def long_values(df: DataFrame, columns: list[str], keep: Sequence[str] = ()) -> DataFrame:
+    """``keep``, column and x: the values of each column by its place in ``columns``, as doubles.
 
     NULL and NaN are left out, and infinities become the largest doubles.
     """
     cells = F.array(*[F.struct(F.lit(i).alias("column"), F.col(f"`{c}`").cast("double").alias("x")) for i, c in enumerate(columns)])
-    return (df.select(F.inline(cells)).where("x is not null and not isnan(x)")
+    return (df.select(*keep, F.inline(cells)).where("x is not null and not isnan(x)")
             .withColumn("x", F.expr(f"greatest(least(x, {LARGEST}), -{LARGEST})")))
 
 

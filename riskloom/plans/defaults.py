@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +12,8 @@ from riskloom.config import output_path
 from riskloom.operators import linear_model as lm
 from riskloom.operators import metrics as mt
 from riskloom.operators import outcomes as oc
+from riskloom.operators import scorecard
+from riskloom.operators.stages import BinEvidence, LogisticRisk
 from riskloom.plans import training
 from riskloom.plans.scoring import DEFAULT_MODEL
 from riskloom.sources import tables
@@ -38,6 +43,37 @@ def default_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
                     "roc_auc", "probability_auc"))
 
 
+def fit_scorecard(borrowers: DataFrame, names: list[str]) -> PipelineModel | None:
+    """Bins, weights of evidence and coefficients as one model; None unless some borrowers defaulted and some repaid."""
+    if borrowers.select(LABEL).distinct().count() < 2:
+        return None
+    return Pipeline(stages=[BinEvidence(names, LABEL), LogisticRisk([f"{n}_woe" for n in names], LABEL)]).fit(borrowers)
+
+
+def default_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A scorecard learned from observed defaults: what each bin of each feature does to the odds of default.
+
+    A borrower's odds are the product of the factors of their bins and the
+    intercept.  The model is saved, loaded again and used to score the borrowers;
+    both the model and the scores stay in the job's folder.
+    """
+    names = [f.name for f in tables.request_fields(spark, data_dir)]
+    table = default_training_table(spark, data_dir)
+    model, base = fit_scorecard(table, names), output_path(spark, "default_scorecard")
+    weights: dict[str, float] = {}
+    if model is None:
+        known = scorecard.fit_bins(table, names, LABEL)
+    else:
+        model.save(f"{base}/model")
+        loaded = PipelineModel.load(f"{base}/model")
+        loaded.transform(table).select("CustomerId", LABEL, "log_odds", "risk_probability").write.parquet(f"{base}/borrowers")
+        known, weights = loaded.stages[0].bins(), loaded.stages[1].weights()
+    rows = [(b.feature, b.number, b.lo, b.hi, b.n, b.n_bad, b.woe, math.exp(weights[f"{b.feature}_woe"] * b.woe) if weights else None) for b in known]
+    n, bad = table.agg(F.count(F.lit(1)), F.coalesce(F.sum(LABEL), F.lit(0))).first()
+    rows.append((lm.INTERCEPT, 0, None, None, n, bad, None, math.exp(weights[lm.INTERCEPT]) if weights else None))
+    return spark.createDataFrame(rows, "feature string, bin int, lo double, hi double, n bigint, n_defaulted bigint, woe double, odds_factor double")
+
+
 def stored_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each stored model's probability at grant time ranks and matches later defaults."""
     names = [f.name for f in tables.request_fields(spark, data_dir)]
