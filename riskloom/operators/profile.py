@@ -228,6 +228,20 @@ def box_stats(df: DataFrame, col: str) -> DataFrame:
     )
 
 
+def frequencies(txn: DataFrame, values: dict[str, Column], always: dict[str, list[str]]) -> DataFrame:
+    """(section, item, n, rank) of the values of several expressions, from one scan and one grouped count.
+
+    Items that ``always`` names are listed even if no row has them.  Rank 1 is the
+    most frequent item of a section, ties by item.
+    """
+    cells = F.array(*[F.struct(F.lit(s).alias("section"), c.cast("string").alias("item")) for s, c in values.items()])
+    seen = txn.select(F.inline(cells)).where("item is not null").groupBy("section", "item").agg(F.count(F.lit(1)).alias("n"))
+    spine = txn.sparkSession.createDataFrame([(s, i, 0) for s, items in always.items() for i in items], "section string, item string, n bigint")
+    ranked = Window.partitionBy("section").orderBy(F.desc("n"), "item")
+    return (seen.unionByName(spine).groupBy("section", "item").agg(F.sum("n").alias("n"))
+            .withColumn("rank", F.row_number().over(ranked)))
+
+
 def conflicting_versions(df: DataFrame, key: str, amount: str) -> DataFrame:
     """One row per key whose rows are not all copies: rows, versions, changed columns, range of ``amount``.
 

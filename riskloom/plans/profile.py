@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.config import materialize
+from riskloom.functions import time as tf
 from riskloom.operators import features as feat
 from riskloom.operators import histogram as hist
 from riskloom.operators import profile as prof
@@ -74,7 +75,6 @@ def top_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    from riskloom.functions import time as tf
     txn = _txn(spark, data_dir).filter(F.col(TS).isNotNull())
     top = prof.most_common(txn, tf.utc_hour(TS), "hour")
     return top.select(F.col("hour").cast("int"), "n")
@@ -184,35 +184,50 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def transaction_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole exploratory profile as one long table (section, item, metric, value).
 
-    Sections: overview, missing values, numeric summaries, channel, category
-    and pricing frequencies, top products, hourly, weekday and daily volume,
-    per-customer statistics and the key insights.
+    Sections: overview with missing values, numeric summaries and correlations,
+    the distribution of amounts (histograms, density, box numbers), channel,
+    category, pricing and product frequencies, hourly and weekday volume, the
+    volume of each day that has rows, per-customer measures with their distribution, and the key insights.
+
+    All frequencies and volumes come from one grouped count, and everything about
+    customers from one table of their sums.
     """
     txn = _txn(spark, data_dir)
 
-    def rows(section, df, item, metrics):
-        return df.select(F.lit(section).alias("section"), F.col(item).cast("string").alias("item"),
-                         F.inline(F.array(*[F.struct(F.lit(m).alias("metric"),
-                                                      F.col(m).cast("double").alias("value")) for m in metrics])))
-
-    ki = prof.key_insights(txn)
+    def rows(section, df: DataFrame, item, metrics: list[str]) -> DataFrame:
+        cells = [F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics]
+        return df.select((F.lit(section) if isinstance(section, str) else section).alias("section"),
+                         (F.col(item) if isinstance(item, str) else item).cast("string").alias("item"), F.inline(F.array(*cells)))
+
+    counts = materialize(prof.frequencies(txn, {
+        "channel": F.col("ChannelId"), "category": F.col("ProductCategory"), "pricing": F.col("PricingStrategy"), "top_products": F.col("ProductId"),
+        "hourly": tf.utc_hour(TS), "weekday": tf.utc_weekday_name(TS), "daily": tf.utc_date(TS),
+    }, {"hourly": [str(h) for h in range(24)], "weekday": tf.WEEKDAYS}))
+    customers = materialize(feat.customer_spend_stats(txn).drop(feat.KEY))
+    overview = prof.table_overview(txn).withColumn("nulls", F.col("rows") - F.col("non_null"))
+    summary = ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]
+    bins = ["lo", "hi", "n"]
+    credits = txn.where(F.col("Amount") < 0).select((-F.col("Amount")).alias("credit"))
+    first = counts.where("rank = 1 and n > 0")
+    per_customer = customers.agg(F.count(F.lit(1)).alias("n_customers"), F.avg("Tx_Count").alias("mean_tx_per_customer"))
     parts = [
-        rows("overview", prof.table_overview(txn), "column", ["non_null", "rows"]),
-        rows("missing", prof.null_counts(txn), "column", ["nulls"]),
-        rows("numeric", prof.describe(txn, schemas.NUMERIC_TRANSACTION_COLUMNS), "column",
-             ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]),
-        rows("channel", prof.value_counts(txn, "ChannelId"), "ChannelId", ["n", "rank"]),
-        rows("category", prof.value_counts(txn, "ProductCategory"), "ProductCategory", ["n", "rank"]),
-        rows("pricing", prof.value_counts(txn, "PricingStrategy"), "PricingStrategy", ["n", "rank"]),
-        rows("top_products", prof.top_values(txn, "ProductId", 10), "ProductId", ["n", "rank"]),
-        rows("hourly", prof.volume_by_hour(txn), "hour", ["n"]),
-        rows("weekday", prof.volume_by_weekday(txn), "day", ["n"]),
-        rows("daily", prof.daily_volume(txn), "day", ["n"]),
-        rows("customers", feat.customer_spend_stats(txn), "CustomerId",
-             ["Tx_Count", "Total_Spend", "Avg_Spend", "Std_Spend", "Fraud_Count"]),
-        rows("insights", ki.withColumn("k", F.lit("all")), "k",
-             ["n_customers", "mean_tx_per_customer", "negative_pct", "peak_hour"]),
-        ki.select(F.lit("insights").alias("section"), F.col("top_category").alias("item"),
-                  F.lit("top_category").alias("metric"), F.lit(None).cast("double").alias("value")),
+        rows("overview", overview, "column", ["non_null", "rows"]),
+        rows("missing", overview, "column", ["nulls"]),
+        rows("numeric", prof.describe(txn, schemas.NUMERIC_TRANSACTION_COLUMNS), "column", summary),
+        rows("correlation", prof.correlation_matrix(txn, schemas.NUMERIC_TRANSACTION_COLUMNS), F.concat_ws(" ~ ", "a", "b"), ["r"]),
+        rows("amount_histogram", hist.equal_width_histogram(txn, "Amount", 50), "bin", bins),
+        rows("debit_log_histogram", hist.log_histogram(txn, "Amount", 50), "bin", bins),
+        rows("credit_log_histogram", hist.log_histogram(credits, "credit", 50), "bin", bins),
+        rows("amount_density", hist.kernel_density(txn, "Amount", 200), "point", ["x", "density"]),
+        rows("amount_box", prof.box_stats(txn, "Amount"), F.lit("Amount"), ["n", "q1", "median", "q3", "iqr", "whisker_lo", "whisker_hi", "n_outliers"]),
+        rows(F.col("section"), counts.where("section in ('channel', 'category', 'pricing') or section = 'top_products' and rank <= 10"), "item", ["n", "rank"]),
+        rows(F.col("section"), counts.where("section in ('hourly', 'weekday', 'daily')"), "item", ["n"]),
+        rows("customers", prof.describe(customers, customers.columns), "column", summary),
+        rows("customer_spend_histogram", hist.equal_width_histogram(customers, "Total_Spend", 50), "bin", bins),
+        rows("tx_count_log_histogram", hist.log_histogram(customers, "Tx_Count", 50), "bin", bins),
+        rows("insights", per_customer, F.lit("all"), ["n_customers", "mean_tx_per_customer"]),
+        rows("insights", prof.negative_share(txn), F.lit("all"), ["negative_pct"]),
+        first.where("section = 'category'").select(F.lit("insights").alias("section"), "item", F.lit("top_category").alias("metric"), F.col("n").cast("double").alias("value")),
+        first.where("section = 'hourly'").select(F.lit("insights").alias("section"), "item", F.lit("peak_hour").alias("metric"), F.col("n").cast("double").alias("value")),
     ]
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    return reduce(DataFrame.unionByName, parts)

@@ -80,7 +80,38 @@ def test_approx_top_products_within_bounds(spark, sf_mid):
             assert p in names
 
 
-def test_profile_report_has_every_section(spark, sf_small):
-    sections = {r.section for r in jobs.transaction_profile_report(spark, sf_small).select("section").distinct().collect()}
-    assert {"overview", "missing", "numeric", "channel", "category", "pricing", "top_products",
-            "hourly", "weekday", "daily", "customers", "insights"} <= sections
+def test_profile_report_holds_the_values_of_the_single_jobs(spark, sf_small):
+    report = jobs.transaction_profile_report(spark, sf_small).collect()
+    found = {(r.section, r.item, r.metric): r.value for r in report}
+    assert len(found) == len(report)
+
+    def check(section, rows, item, metrics):
+        rows = rows.collect()
+        assert rows and {k[1] for k in found if k[0] == section} == {str(r[item]) for r in rows}
+        for r in rows:
+            for m in metrics:
+                want = None if r[m] is None else pytest.approx(float(r[m]), rel=1e-9)
+                assert found[section, str(r[item]), m] == want, (section, r[item], m)
+
+    check("overview", jobs.table_overview(spark, sf_small), "column", ["non_null", "rows"])
+    check("missing", jobs.null_counts(spark, sf_small), "column", ["nulls"])
+    check("numeric", jobs.numeric_describe(spark, sf_small), "column", ["count", "mean", "std", "min", "q25", "q50", "q75", "max"])
+    check("channel", jobs.channel_value_counts(spark, sf_small), "ChannelId", ["n", "rank"])
+    check("category", jobs.category_value_counts(spark, sf_small), "ProductCategory", ["n", "rank"])
+    check("top_products", jobs.top_products(spark, sf_small), "ProductId", ["n", "rank"])
+    check("hourly", jobs.volume_by_hour(spark, sf_small), "hour", ["n"])
+    check("weekday", jobs.volume_by_weekday(spark, sf_small), "day", ["n"])
+    check("daily", jobs.daily_volume(spark, sf_small).where("n > 0"), "day", ["n"])
+    check("amount_histogram", jobs.amount_histogram(spark, sf_small), "bin", ["lo", "hi", "n"])
+    check("credit_log_histogram", jobs.credit_log_histogram(spark, sf_small), "bin", ["lo", "hi", "n"])
+    check("amount_density", jobs.amount_density(spark, sf_small), "point", ["x", "density"])
+    check("customers", jobs.customer_stats_summary(spark, sf_small), "measure", ["count", "mean", "std", "q50", "max"])
+    insights = jobs.key_insights(spark, sf_small).first()
+    for m in ("n_customers", "mean_tx_per_customer", "negative_pct"):
+        assert found["insights", "all", m] == pytest.approx(insights[m])
+    assert ("insights", insights.top_category, "top_category") in found and ("insights", str(insights.peak_hour), "peak_hour") in found
+
+
+def test_profile_report_scans_the_feed_a_few_times(spark, sf_small):
+    plan = jobs.transaction_profile_report(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") <= 10
