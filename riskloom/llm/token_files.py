@@ -11,20 +11,23 @@ serves them.
 from __future__ import annotations
 
 import os
-import re
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import read_table, stored
+from riskloom.llm.common import BROADCAST_KEYS, read_table, stored
 
 #: Ids in a segment, about.
 SEGMENT_IDS = 1 << 22
+#: Letters of the texts that are encoded together, about.
+ENCODED_BYTES = 8 << 20
 #: Word encodings that a worker remembers.
 REMEMBERED = 1_500_000
 #: One boundary in this many is also kept in plain, to start a lookup from.
@@ -86,9 +89,10 @@ class EliasFano:
         return ((places - np.arange(self.n)) << self.low_bits) | self._lows(0, self.n)
 
 
+_SPACE = r"[\t-\r\x1c-\x20\x85\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 #: Where a text can't be cut by :class:`TextEncoder`: white space next to white
 #: space, a mark after anything but a letter or digit, and the cut sign itself.
-UNCUT = re.compile(r"[ \n]\s|\s[ \n]|[\x1c-\x1f\0]|[\W_][.,][ \n]|\A[.,]")
+UNCUT = rf"[ \n]{_SPACE}|{_SPACE}[ \n]|[\x1c-\x1f\x00]|[^\pL\pN][.,][ \n]|\A[.,]"
 
 
 class TextEncoder:
@@ -96,8 +100,8 @@ class TextEncoder:
 
     Such a tokenizer never joins a single space to what stands before it, nor a
     word to the comma or full stop behind it.  A text may therefore be cut there
-    and its pieces encoded on their own.  Texts in which these signs stand
-    otherwise are encoded in one piece.
+    and its pieces encoded on their own, each once for many texts.  Texts in
+    which these signs stand otherwise are encoded in one piece.
     """
 
     def __init__(self, path: str):
@@ -113,16 +117,34 @@ class TextEncoder:
 
     def encode(self, text: str) -> bytes:
         """The text's ids as bytes of ``dtype``."""
-        if UNCUT.search(text):
-            return self.whole(text)
-        cut = text.replace(" ", "\0 ").replace(",\0", "\0,\0").replace(".\0", "\0.\0").replace(".\n", "\0.\0\n\0")
-        pieces = cut.split("\0")
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as bytes of ``dtype``."""
+        uncut = np.asarray(pc.match_substring_regex(pa.array(texts, pa.string()), UNCUT))
+        out = [self.whole(t) if u else b"" for t, u in zip(texts, uncut, strict=True)]
+        rest = np.flatnonzero(~uncut)
+        cut = [texts[i].replace(" ", "\0 ").replace(",\0", "\0,\0").replace(".\0", "\0.\0").replace(".\n", "\0.\0\n\0") for i in rest]
+        pieces = pc.split_pattern(pa.array(cut, pa.string()), "\0")
+        table = pieces.flatten().dictionary_encode()
+        known, piece = self._encoded(table.dictionary.to_numpy(zero_copy_only=False).tolist()), np.asarray(table.indices)
+        # The ids of the distinct pieces lie back to back, and those of the texts are picked from them.
+        sizes = np.array([len(k) for k in known], np.int64) // self.dtype.itemsize
+        starts, n = np.cumsum(sizes) - sizes, sizes[piece]
+        ends = np.concatenate([[0], np.cumsum(n)])
+        ids = np.frombuffer(b"".join(known), self.dtype)[np.repeat(starts[piece] - ends[:-1], n) + np.arange(ends[-1])]
+        bounds = ends[np.asarray(pieces.offsets)]
+        for i, a, b in zip(rest, bounds[:-1], bounds[1:], strict=True):
+            out[i] = ids[a:b].tobytes()
+        return out
+
+    def _encoded(self, pieces: list[str]) -> list[bytes]:
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        if new := [p for p in set(pieces) if p not in self.known]:
+        if new := [p for p in pieces if p not in self.known]:
             for piece, got in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                self.known[piece] = np.array(got.ids, self.dtype).tobytes()
-        return b"".join(map(self.known.__getitem__, pieces))
+                self.known[piece] = array("H" if self.dtype.itemsize == 2 else "I", got.ids).tobytes()
+        return [self.known[p] for p in pieces]
 
 
 _encoders: dict[str, TextEncoder] = {}
@@ -153,9 +175,14 @@ def write_token_files(docs: DataFrame, tokenizer: str, key: str = "doc_id", text
             return pa.RecordBatch.from_pylist([row], schema=schema)
 
         for batch in batches:
-            for k, t in zip(batch["key"].to_pylist(), batch["text"].to_pylist(), strict=True):
+            texts = [t or "" for t in batch["text"].to_pylist()]
+            # Texts are encoded together, about ENCODED_BYTES of them.
+            at = np.cumsum([len(t) for t in texts]) // ENCODED_BYTES
+            firsts = np.flatnonzero(np.diff(at, prepend=-1)).tolist()
+            found = (ids_of for a, b in zip(firsts, [*firsts[1:], len(texts)], strict=False) for ids_of in encoder.encode_all(texts[a:b]))
+            for k, ids_of in zip(batch["key"].to_pylist(), found, strict=True):
                 keys.append(k)
-                ids.append(encoder.encode(t or "") + end)
+                ids.append(ids_of + end)
                 size += len(ids[-1]) // width
                 if size >= SEGMENT_IDS:
                     yield segment()
@@ -192,9 +219,10 @@ def read_token_files(segments: DataFrame, key: str = "doc_id") -> DataFrame:
 
     # One short row per segment of some million ids.
     earlier = Window.partitionBy(F.lit(0)).orderBy(F.col("first_key").asc_nulls_first(), "partition", "number")
-    before = segments.select("partition", "number", F.coalesce(F.sum("n_ids").over(
-        earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"), "first_key")
-    return (segments.drop("first_key").join(before, ["partition", "number"])
+    before = stored(segments.select("partition", "number", F.coalesce(F.sum("n_ids").over(
+        earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before")), "offsets")
+    few = before.count() <= BROADCAST_KEYS
+    return (segments.drop("first_key").join(F.broadcast(before) if few else before, ["partition", "number"])
             .mapInArrow(rows, f"{key} bigint, start bigint, n_tokens bigint, ids_crc32 bigint"))
 
 

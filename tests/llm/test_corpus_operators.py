@@ -1,6 +1,7 @@
 """Each corpus operator against a plain version of its rule, on small odd tables made up here."""
 
 import os
+import zlib
 import random
 import re
 from collections import Counter
@@ -113,10 +114,13 @@ def test_token_files_round_trip(docs, texts):
     encoder = token_files.TextEncoder(path)
     for text in ["a  b", " x", "x ", "a \n b", "don't. I'll, x", "a.. b", ", a", "é è. ü", "<|endoftext|>. a", "q  r", "\x1c a", *filter(None, texts)]:
         assert encoder.encode(text) == encoder.whole(text)
+    odd = ["a b, c. d\n", "", "é", "a b", "x\u00a0 y", "½. a", "\t a"] * 3
+    assert encoder.encode_all(odd) == [encoder.whole(t) for t in odd]
     rows = sorted(token_files.read_token_files(token_files.write_token_files(docs, path)).collect(), key=lambda r: r.doc_id)
     at = 0
     for r, text in zip(rows, texts, strict=True):
-        assert (r.start, r.n_tokens) == (at, len(encoder.whole(text or "")) // 2 + 1)
+        ids = np.append(np.frombuffer(encoder.whole(text or ""), encoder.dtype), 0)
+        assert (r.start, r.n_tokens, r.ids_crc32) == (at, len(ids), zlib.crc32(ids.astype("<u4").tobytes()))
         at += r.n_tokens
     values = np.sort(np.random.default_rng(1).integers(0, 10**6, 1500))
     packed = token_files.EliasFano.of(values)
