@@ -25,6 +25,11 @@ def credit_score(p: Column) -> Column:
     return F.floor(F.lit(850.0) - F.lit(550.0) * p).cast("int")
 
 
+def score_band(score: Column) -> Column:
+    """Lower end of a score's 50-point band, 300 to 800; the last band includes 850."""
+    return F.least(F.lit(300) + F.lit(50) * F.floor((score - 300) / 50), F.lit(800)).cast("int")
+
+
 def risk_label(risk: Column) -> Column:
     """The service's label: follows the predicted class."""
     return F.when(risk.isNull(), F.lit(None)).when(risk == 1, F.lit(HIGH)).otherwise(F.lit(LOW))

@@ -41,6 +41,16 @@ def utc_month(ts) -> Column:
     return F.month(utc_date(ts))
 
 
+def utc_month_start(ts) -> Column:
+    """The first day of the UTC month, as a date."""
+    return F.trunc(utc_date(ts), "month").cast("date")
+
+
+def day_start(day) -> Column:
+    """The instant at which a date begins in UTC."""
+    return F.timestamp_micros(F.unix_date(_col(day)).cast("long") * F.lit(MICROS_PER_DAY))
+
+
 def utc_weekday_name(ts) -> Column:
     return F.date_format(utc_date(ts), "EEEE")
 

@@ -165,9 +165,12 @@ def engagement_expr(r_norm: Column, f_norm: Column, m_norm: Column) -> Column:
     return F.coalesce(f_norm + m_norm - r_norm, F.lit(0.0))
 
 
-def with_engagement(cust: DataFrame) -> DataFrame:
-    """Append Engagement_Score from the Recency, Frequency and Monetary columns."""
-    bounds = minmax_bounds(cust, RFM)
+def with_engagement(cust: DataFrame, bounds: dict[str, tuple[Column, Column]] | None = None) -> DataFrame:
+    """Append Engagement_Score from the Recency, Frequency and Monetary columns.
+
+    ``bounds`` are their minima and maxima, by default those of ``cust``.
+    """
+    bounds = bounds or minmax_bounds(cust, RFM)
 
     def norm(c):
         lo, hi = bounds[c]
@@ -177,6 +180,13 @@ def with_engagement(cust: DataFrame) -> DataFrame:
                            engagement_expr(norm("Recency"), norm("Frequency"), norm("Monetary")))
 
 
+def with_engagement_within(cust: DataFrame, group: str) -> DataFrame:
+    """Append Engagement_Score with the minima and maxima of each group; groups are few, such as months."""
+    ends = cust.groupBy(group).agg(*[F.min(c).alias(f"__{c}_lo") for c in RFM], *[F.max(c).alias(f"__{c}_hi") for c in RFM])
+    bounds = {c: (F.col(f"__{c}_lo"), F.col(f"__{c}_hi")) for c in RFM}
+    return with_engagement(cust.join(F.broadcast(ends), group), bounds).drop(*[c for c in ends.columns if c != group])
+
+
 def customer_spend_stats(txn: DataFrame) -> DataFrame:
     """Row count, net signed spend, its mean and sample deviation, fraud rows."""
     return _keyed(txn).groupBy(KEY).agg(
@@ -223,8 +233,9 @@ def customer_features(txn: DataFrame, feature_names: list[str], as_of: Column |
     return _finished(agg, feature_names, snapshot, extra_names)
 
 
-def _finished(agg: DataFrame, feature_names: list[str], snapshot: Column, extra_names: list[str]) -> DataFrame:
-    """The feature table from each customer's aggregates."""
+def _finished(agg: DataFrame, feature_names: list[str], snapshot: Column, extra_names: list[str],
+              within: str | None = None) -> DataFrame:
+    """The feature table from each customer's aggregates; engagement compares all rows, or those equal in ``within``."""
     cats, chans = feature_vocabulary(feature_names)
     cat_cols = [f"Cat_{v}" for v in cats]
     ch_cols = [f"Ch_{v}" for v in chans]
@@ -240,7 +251,8 @@ def _finished(agg: DataFrame, feature_names: list[str], snapshot: Column, extra_
         entropy_of_counts([F.col(c) for c in cat_cols]).alias("Category_Diversity"),
         *extra_names,
     )
-    full = with_engagement(materialize(base))
+    base = materialize(base)
+    full = with_engagement_within(base, within) if within else with_engagement(base)
     known = set(full.columns)
     cols = [F.col(f) if f in known else F.lit(0.0).alias(f) for f in feature_names]
     return full.select(KEY, *cols, *extra_names)
@@ -263,18 +275,20 @@ def running_features(feature_names: list[str]) -> dict:
     return running_rfm() | {name: (c, F.sum) for name, c in counts} | {name: (c, F.sum) for name, c in sums.items()}
 
 
-def features_from_sums(sums: DataFrame, feature_names: list[str]) -> DataFrame:
+def features_from_sums(sums: DataFrame, feature_names: list[str], as_of: Column | None = None,
+                       keep: list[str] | None = None, within: str | None = None) -> DataFrame:
     """The table of :func:`customer_features` from running sums, which include a row for the null key.
 
     Hours are whole numbers, so their mean and deviation follow exactly from the
-    sums.
+    sums.  ``as_of`` replaces the snapshot, the columns ``keep`` follow the features,
+    and engagement compares only rows equal in ``within``, which is one of them.
     """
     n, total = F.col("hours"), F.col("hour_sum")
     spread = (n * F.col("hour_squares") - total * total) / (n * (n - 1))
     agg = _keyed(sums).withColumn("Avg_Tx_Hour", F.when(n > 0, total / n).otherwise(0.0)).withColumn(
         "Std_Tx_Hour", F.when(n > 1, F.sqrt(spread)).otherwise(0.0))
-    snapshot = sums.agg(tf.plus_hours(F.max("last_time"), 24).alias("snapshot")).scalar()
-    return _finished(agg, feature_names, snapshot, [])
+    snapshot = sums.agg(tf.plus_hours(F.max("last_time"), 24).alias("snapshot")).scalar() if as_of is None else as_of
+    return _finished(agg, feature_names, snapshot, keep or [], within)
 
 
 def fill_zero(df: DataFrame, cols: list[str]) -> DataFrame:

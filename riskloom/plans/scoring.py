@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.config import materialize, output_path
@@ -10,6 +10,7 @@ from riskloom.functions import scoring as sf
 from riskloom.functions import time as tf
 from riskloom.operators import drift
 from riskloom.operators import features as feat
+from riskloom.operators import history
 from riskloom.operators import linear_model as lm
 from riskloom.operators.requests import validate_requests
 from riskloom.sources import tables
@@ -137,7 +138,7 @@ def customer_credit_scores(spark: SparkSession, data_dir: str, model_id: str = D
 def credit_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers per 50-point score band and service label, all 22 cells."""
     scored = _customer_scores(spark, data_dir, DEFAULT_MODEL)
-    band = F.least(F.lit(300) + F.lit(50) * F.floor((F.col("credit_score") - 300) / 50), F.lit(800)).cast("int")
+    band = sf.score_band(F.col("credit_score"))
     counts = scored.groupBy(band.alias("band_lo"), "label").agg(F.count(F.lit(1)).alias("n"))
     grid = spark.createDataFrame([(lo, lab) for lo in range(300, 850, 50) for lab in (sf.LOW, sf.HIGH)],
                                  "band_lo int, label string")
@@ -146,6 +147,21 @@ def credit_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce("n", F.lit(0)).cast("long").alias("n")))
 
 
+def score_migration_matrix(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
+    """Customers who moved from one credit-score band to another, month by month.
+
+    Every customer is scored as they stood at the start of each month;
+    ``from_band`` is 0 for those who were not customers a month earlier.
+    """
+    names = [f.name for f in tables.request_fields(spark, data_dir)]
+    monthly = history.features_by_month(tables.transactions(spark, data_dir), names)
+    scored = lm.score(monthly, tables.model_weights(spark, data_dir, model_id), names, keep=["CustomerId", "month"])
+    bands = scored.select("CustomerId", "month", sf.score_band(F.col("credit_score")).alias("to_band"))
+    before = F.lag("to_band").over(Window.partitionBy("CustomerId").orderBy("month"))
+    return (bands.select("month", F.coalesce(before, F.lit(0)).alias("from_band"), "to_band")
+            .groupBy("month", "from_band", "to_band").agg(F.count(F.lit(1)).alias("n")))
+
+
 def label_policy_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers per (service label, dashboard policy label), all four pairs."""
     scored = _customer_scores(spark, data_dir, DEFAULT_MODEL)
@@ -193,7 +209,7 @@ def fraud_rate_by_score_band(spark: SparkSession, data_dir: str, model_id: str =
     cust = feat.customer_features(tables.transactions(spark, data_dir), names, extra=extra)
     weights = tables.model_weights(spark, data_dir, model_id)
     scored = lm.score(cust, weights, names, keep=["n_rows", "n_fraud"])
-    band = F.least(F.lit(300) + F.lit(50) * F.floor((F.col("credit_score") - 300) / 50), F.lit(800)).cast("int")
+    band = sf.score_band(F.col("credit_score"))
     per_band = scored.groupBy(band.alias("band_lo")).agg(
         F.count(F.lit(1)).alias("n_customers"), F.sum("n_rows").alias("n_rows"), F.sum("n_fraud").alias("n_fraud"))
     spine = spark.range(300, 850, 50).select(F.col("id").cast("int").alias("band_lo"))
