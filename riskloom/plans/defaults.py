@@ -3,12 +3,19 @@
 from __future__ import annotations
 
 import math
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.config import output_path
+from riskloom.config import materialize, output_path
+from riskloom.functions import scoring as sf
+from riskloom.functions import time as tf
+from riskloom.operators import calibration
+from riskloom.operators import features as feat
 from riskloom.operators import linear_model as lm
 from riskloom.operators import metrics as mt
 from riskloom.operators import outcomes as oc
@@ -20,6 +27,8 @@ from riskloom.sources import tables
 
 LABEL = "defaulted"
 CUTOFFS = range(5, 100, 5)
+#: Months of a back-test that are fitted at the same time.
+MONTHS_AT_ONCE = 4
 
 
 def default_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +83,73 @@ def default_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, bin int, lo double, hi double, n bigint, n_defaulted bigint, woe double, odds_factor double")
 
 
+def scorecard_monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a scorecard refitted every month would have predicted that month's new credits.
+
+    Each month's scorecard learns only from outcomes recorded before the month
+    began.  The feed is summed up once for all grants; each month then picks the
+    borrowers known by then.  Without defaults or without repaid credits among
+    them there is no scorecard, and the month has counts only.
+    """
+    names = [f.name for f in tables.request_fields(spark, data_dir)]
+    outcomes = tables.credit_outcomes(spark, data_dir)
+    sums = materialize(oc.sums_at_grant(tables.transactions(spark, data_dir), outcomes, names))
+    borrowers = (oc.features_from_grant_sums(sums, oc.latest_outcomes(outcomes), names)
+                 .withColumn("month", tf.utc_month_start("granted_at")))
+    base = output_path(spark, "scorecard_monthly_backtest")
+
+    def test_month(month):
+        known = oc.latest_outcomes(outcomes.where(F.col("observed_at") < tf.day_start(F.lit(month))))
+        train = oc.features_from_grant_sums(sums, known, names)
+        model = fit_scorecard(train, names)
+        test = feat.with_engagement(borrowers.where(F.col("month") == F.lit(month)), feat.minmax_bounds(train, feat.RFM))
+        if model is None:
+            scored = test.withColumn("z", F.lit(None).cast("double"))
+        else:
+            model.save(f"{base}/models/{month}")
+            scored = model.transform(test).withColumn("z", F.round("log_odds", 6))
+        scored.select("month", LABEL, "z").write.parquet(f"{base}/scores/{month}")
+        return month, train.count()
+
+    months = sorted(r.month for r in borrowers.select("month").distinct().collect())
+    with ThreadPool(MONTHS_AT_ONCE) as pool:
+        trained = pool.map(inheritable_thread_target(spark)(test_month), months, chunksize=1)
+    trained = spark.createDataFrame(trained, "month date, n_train bigint")
+    if not months:
+        return trained.selectExpr("month", "n_train", "0L n_test", "0D default_share", "0D mean_probability", "0D roc_auc")
+    scores = spark.read.schema(f"month date, {LABEL} int, z double").parquet(*[f"{base}/scores/{m}" for m in months])
+    fit = scores.groupBy("month").agg(F.count(F.lit(1)).alias("n_test"), F.avg(LABEL).alias("default_share"),
+                                      F.avg(sf.sigmoid(F.col("z"))).alias("mean_probability"))
+    # Six decimals of the log odds are nine of a thousandth of them.
+    ranked = scores.where("z is not null").withColumn("z", F.col("z") / 1000)
+    ranking = mt.ranking_metrics(ranked, "month", LABEL, "z").select("month", "roc_auc")
+    return (fit.join(F.broadcast(trained), "month").join(ranking, "month", "left")
+            .select("month", "n_train", "n_test", "default_share", "mean_probability", "roc_auc"))
+
+
+def calibrated_default_probabilities(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
+    """Every customer's real probability of default, read off a curve from a stored model's probability.
+
+    The curve is learned from observed outcomes, saved in the job's folder and
+    loaded again for scoring.  Without borrowers the default probability, score
+    and label are null.
+    """
+    names = [f.name for f in tables.request_fields(spark, data_dir)]
+    p = F.round(lm.probability(tables.model_weights(spark, data_dir, model_id), names), 9).alias("model_probability")
+    curve = calibration.fit_curve(default_training_table(spark, data_dir).select(p, LABEL), "model_probability", LABEL)
+    if curve is not None:
+        path = f"{output_path(spark, 'calibrated_default_probabilities')}/curve"
+        curve.save(path)
+        curve = IsotonicRegressionModel.load(path)
+    customers = feat.customer_features(tables.transactions(spark, data_dir), names).select("CustomerId", p)
+    real = F.round("default_probability", 9)
+    return (calibration.calibrate(customers, curve, "model_probability", "default_probability")
+            .withColumn("default_probability", real)
+            .select("CustomerId", "model_probability", "default_probability",
+                    sf.credit_score(F.col("default_probability")).alias("credit_score"),
+                    sf.policy_label(F.col("default_probability")).alias("policy_label")))
+
+
 def stored_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each stored model's probability at grant time ranks and matches later defaults."""
     names = [f.name for f in tables.request_fields(spark, data_dir)]
