@@ -26,13 +26,22 @@ DROPPED = frozenset("script style noscript template svg math iframe object canva
                     "button select textarea dialog menu audio video".split())
 #: Pages that share more than this part of the longer one's text have the same content.
 SAME_TEXT = 0.9
-#: Copies in a row that wait for a page of other content; further ones keep all lines.
-MOST_WAITING = 10_000
 #: Elements that hold nothing and have no end tag.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that start and end a block of text.
 BLOCKS = frozenset("address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 "
                    "hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split())
+#: Elements that may stand in a head; the start of any other one ends it.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
+#: End tags that may be left out: the start of the first elements ends open ones of the
+#: second kind, but none that lie outside an element of the third kind.
+OPTIONAL_ENDS = [
+    ("li", "li", "ul ol menu"), ("dt dd", "dt dd", "dl"), ("td th", "td th", "tr table"), ("tr", "tr td th", "table"),
+    ("thead tbody tfoot", "caption thead tbody tfoot tr td th", "table"),
+    ("address article aside blockquote center details dialog div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu "
+     "nav ol p pre section table ul", "p", "table td th caption button"),
+]
+ENDS = {tag: (frozenset(ended.split()), frozenset(within.split())) for tags, ended, within in OPTIONAL_ENDS for tag in tags.split()}
 #: Words in class, id or role that mark furniture and reader comments.
 FURNITURE = re.compile(r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|complementary|disqus|footer|"
                        r"header|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|search|share|sharing|"
@@ -40,7 +49,7 @@ FURNITURE = re.compile(r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|com
 
 #: Classes and roles that mark furniture inside an article, where only whole names count.
 IN_ARTICLE = re.compile(r"(?:^|\s)(?:ad|ads|advert\w*|breadcrumbs?|comments?|consent|contentinfo|cookies?|complementary|disqus|menu|nav|navbar|"
-                        r"navigation|newsletter|popup|promo|related|replies|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|"
+                        r"navigation|newsletter|(?:[\w-]+-)?notice|popup|promo|related|replies|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|"
                         r"widget)(?=$|\s)", re.IGNORECASE)
 #: Elements whose ids are often made from the words of a heading.
 TITLED = frozenset("section h1 h2 h3 h4 h5 h6".split())
@@ -60,15 +69,28 @@ class PageLines(HTMLParser):
             self.lines.append((line, bool(self.open) and self.open[-1][2]))
         self.text = []
 
+    def _end_open(self, tag: str) -> None:
+        """Close the elements that the start of ``tag`` ends."""
+        if self.open and self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self.open.pop()
+        ended, within = ENDS.get(tag, (frozenset(), frozenset()))
+        outermost = None
+        for i in range(len(self.open) - 1 if ended else -1, -1, -1):
+            if self.open[i][0] in within:
+                break
+            if self.open[i][0] in ended:
+                outermost = i
+        if outermost is not None:
+            del self.open[outermost:]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS or tag in DROPPED:
             self._end_block()
         elif tag == "br":
             self.text.append(" ")
+        self._end_open(tag)
         if tag in VOID:
             return
-        if tag == "p" and self.open and self.open[-1][0] == "p":
-            self.open.pop()
         _, dropped, article = self.open[-1] if self.open else ("", False, False)
         if tag not in ("html", "body", "article", "main"):
             named = ("class", "role") if article or tag in TITLED else ("class", "id", "role")
@@ -143,6 +165,7 @@ def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", html:
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: list[dict] = []  # the last page of the host, and before it the last one that differs from it
         waiting: list[dict] = []  # copies that have not met other content yet
+        texts: dict = {}  # their lines, each kept once however many copies wait
         done: list[tuple] = []
 
         def finish(page, gone=frozenset()):
@@ -163,6 +186,13 @@ def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", html:
             for page in waiting:
                 finish(page)
             waiting.clear()
+            texts.clear()
+
+        def wait(page):
+            """Keep a copy; equal pages share their lists and others their lines."""
+            lines = tuple(texts.setdefault(line, line) for line in page["lines"])
+            page["lines"], page["plain"] = texts.setdefault(lines, (lines, [x for x, inside in lines if not inside]))
+            waiting.append(page)
 
         for batch in batches:
             for row in batch.to_pylist():
@@ -179,6 +209,7 @@ def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", html:
                     for other in waiting:
                         finish(other, furniture(other, page) or frozenset())
                     waiting.clear()
+                    texts.clear()
                     seen[:-1] = []
                 elif len(seen) == 2:
                     gone = furniture(page, seen[0])
@@ -188,10 +219,8 @@ def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", html:
                 seen.append(page)
                 if gone is not None:
                     finish(page, gone)
-                elif len(waiting) < MOST_WAITING:
-                    waiting.append(page)
                 else:
-                    finish(page)
+                    wait(page)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*done) if done else [()] * 4, types, strict=True)], names)
             done.clear()
         release()

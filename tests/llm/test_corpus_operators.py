@@ -167,12 +167,24 @@ def test_copies_of_a_page_keep_their_text(spark):
 
 def test_articles_keep_sections_named_like_furniture():
     page = ("<article><h1 class='entry-header'>Title</h1><section id='binary-search'>halves</section><section id='related-work'>others</section>"
-            "<div class='notice'>mind this</div><pre><span class='token comment'># why</span></pre><div class='ad'>buy</div>"
+            "<div class='cookie-notice'>we use cookies</div><p class='noticeable'>mind this</p><pre><span class='token comment'># why</span></pre><div class='ad'>buy</div>"
             "<ul class='comments list'><li>first!</li></ul><div role='navigation'>next</div></article>")
     assert [line for line, _ in html_text.page_lines(page)] == ["Title", "halves", "others", "mind this", "# why"]
     assert [line for line, _ in html_text.page_lines("<section id='binary-search'>halves</section><div id='search-box'>go</div>")] == ["halves"]
 
 
+@pytest.mark.parametrize("page, lines", [
+    ("<ul><li class='ad'>x<li>keep<ul><li>inner</ul>tail</ul>", ["keep", "inner", "tail"]),
+    ("<table><tr><td class='share'>x<td>a<tr><th>b<td><table><tr><td class='ad'>y</table>c</table>", ["a", "b", "c"]),
+    ("<dl><dt class='promo'>x<dd>a<dt>b</dl>", ["a", "b"]),
+    ("<p class='ad'>x<div>a</div><p>b<p class='ad'>y<h2>c</h2>", ["a", "b", "c"]),
+    ("<html><head><title>t</title><meta charset=utf-8><p>a", ["a"]),
+    ("<head><style>s</style><body>a", ["a"]),
+])
+def test_end_tags_may_be_left_out(page, lines):
+    assert [line for line, _ in html_text.page_lines(page)] == lines
+
+
 def test_every_license_is_found_by_its_short_and_long_notice(spark):
     notices = [(name, n.strip()) for name, text in licenses.TEMPLATES.items() for n in re.split(r"(?<=[a-z0]\.) (?=Perm|This|Redis|Released|To the|CC0)", text)]
     notices += [("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."), ("LicenseRef-All-Rights-Reserved", "All rights reserved.")]
