@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,9 +23,11 @@ from riskloom.llm.common import read_table, stored
 #: Blocks, at most: their term maxima are sent to every executor.
 BLOCKS = 4096
 #: Vectors in a block, at least.
-BLOCK_ROWS = 1024
+BLOCK_ROWS = 4096
 #: Queries scored together.
 QUERY_ROWS = 512
+#: Groups of queries that meet a block in one task, at most.
+PART_GROUPS = 64
 #: Blocks that each query scores before its bound is known.
 FIRST_BLOCKS = 2
 
@@ -36,63 +39,77 @@ def quantised(embedding: str, scale: int) -> F.Column:
 
 
 def _packed(rows: DataFrame, group: str) -> DataFrame:
-    """One row per group: its ids and its matrix, as little-endian bytes."""
+    """One row per group: its ids, its matrix and the matrix's column maxima and minima, as little-endian bytes."""
 
-    def pack(frame):
-        import pandas as pd
+    def pack(table: pa.Table) -> pa.Table:
+        matrix = table["vector"].combine_chunks().flatten().to_numpy().astype("<i4").reshape(len(table), -1)
+        parts = [table["id"].to_numpy().astype("<i8"), matrix, matrix.max(0), matrix.min(0)]
+        return pa.table([table[group][:1], *[pa.array([part.tobytes()], pa.binary()) for part in parts]], [group, "ids", "matrix", "high", "low"])
 
-        matrix = np.stack(frame["vector"].to_numpy()).astype("<i4")
-        return pd.DataFrame({group: [frame[group].iloc[0]], "ids": [frame["id"].to_numpy("<i8").tobytes()], "matrix": [matrix.tobytes()],
-                             "high": [matrix.max(0).tolist()], "low": [matrix.min(0).tolist()]})
+    return rows.groupBy(group).applyInArrow(pack, f"{group} bigint, ids binary, matrix binary, high binary, low binary")
 
-    return rows.groupBy(group).applyInPandas(pack, f"{group} bigint, ids binary, matrix binary, high array<int>, low array<int>")
 
+def _scored(pairs: DataFrame, index: DataFrame, parts: int, k: int) -> DataFrame:
+    """Best ``k`` candidates of each query in each block that it needs, where they reach the query's bound.
 
-def _scored(pairs: DataFrame, k: int) -> DataFrame:
-    """Best ``k`` candidates of each query in each (query group, block) row, where they reach the query's bound."""
+    Blocks and queries meet in a cogroup: a block goes once to all its queries of a part, and neither side is
+    ever collected for a broadcast.
+    """
 
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                queries, ids = np.frombuffer(row["query_ids"], "<i8"), np.frombuffer(row["ids"], "<i8")
-                wanted = np.frombuffer(row["wanted"], "<i4")
-                # Sums of products of small whole numbers are exact in doubles.
-                q = np.frombuffer(row["query_matrix"], "<i4").reshape(len(queries), -1)[wanted].astype(np.float64)
-                scores = q @ np.frombuffer(row["matrix"], "<i4").reshape(len(ids), -1).T.astype(np.float64)
-                scores[queries[wanted][:, None] == ids] = -np.inf
-                bound = np.frombuffer(row["bounds"], "<f8")[wanted]
-                if len(ids) > k:
-                    bound = np.maximum(bound, np.partition(scores, len(ids) - k, axis=1)[:, len(ids) - k])
-                a, b = np.nonzero((scores >= bound[:, None]) & (scores > -np.inf))
-                order = np.lexsort((ids[b], -scores[a, b], a))
-                a, b = a[order], b[order]
-                first = np.searchsorted(a, np.arange(len(wanted)))
-                keep = np.arange(len(a)) - first[a] < k
-                a, b = a[keep], b[keep]
-                yield pa.RecordBatch.from_arrays([pa.array(queries[wanted][a]), pa.array(ids[b]), pa.array(scores[a, b].astype(np.int64))],
-                                                 ["query_id", "id", "score"])
-
-    return pairs.mapInArrow(score, "query_id bigint, id bigint, score bigint")
-
-
-def _plan(queries: DataFrame, summary, k: int, first: bool) -> DataFrame:
-    """(query group, block) rows to score, with the queries that need the block."""
+    def score(wanted: pa.Table, blocks: pa.Table) -> pa.Table:
+        found = []
+        for at in range(len(wanted) if len(blocks) else 0):
+            queries, ids = np.frombuffer(wanted["query_ids"][at].as_buffer(), "<i8"), np.frombuffer(blocks["ids"][0].as_buffer(), "<i8")
+            q = np.frombuffer(wanted["query_matrix"][at].as_buffer(), "<i4").reshape(len(queries), -1)
+            v = np.frombuffer(blocks["matrix"][0].as_buffer(), "<i4").reshape(len(ids), -1)
+            # Sums of whole numbers below 2**24 are exact in single precision, larger ones in double.
+            largest = float(np.abs(q.astype(np.int64)).max()) * float(np.abs(v.astype(np.int64)).max()) * q.shape[1]
+            kind = np.float32 if largest < 2 ** 24 else np.float64
+            scores = q.astype(kind) @ v.T.astype(kind)
+            own = np.flatnonzero(np.isin(ids, queries))
+            scores[:, own] = np.where(queries[:, None] == ids[own], -np.inf, scores[:, own])
+            bound = np.frombuffer(wanted["bounds"][at].as_buffer(), "<f8").astype(kind)
+            reach = scores >= bound[:, None]
+            many = np.flatnonzero(np.count_nonzero(reach, axis=1) > k)
+            if len(many):
+                kth = np.partition(scores[many], len(ids) - k, axis=1)[:, len(ids) - k]
+                reach[many] = scores[many] >= np.maximum(bound[many], kth)[:, None]
+            a, b = np.divmod(np.flatnonzero(reach), len(ids))
+            a, b = a[scores[a, b] > -np.inf], b[scores[a, b] > -np.inf]
+            order = np.lexsort((ids[b], -scores[a, b], a))
+            a, b = a[order], b[order]
+            keep = np.arange(len(a)) - np.searchsorted(a, a) < k
+            a, b = a[keep], b[keep]
+            found.append((queries[a], ids[b], scores[a, b].astype(np.int64)))
+        columns = [np.concatenate(c) for c in zip(*found)] if found else [np.empty(0, np.int64)] * 3
+        return pa.table(columns, ["query_id", "id", "score"])
+
+    copies = index.select("block", "ids", "matrix", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)).cast("array<bigint>")).alias("part"))
+    return pairs.groupBy("block", "part").cogroup(copies.groupBy("block", "part")).applyInArrow(score, "query_id bigint, id bigint, score bigint")
+
+
+def _plan(queries: DataFrame, summary, parts: int, first: bool) -> DataFrame:
+    """For each query group and block one row with those of its queries that need the block."""
     blocks, high, low = summary.value
 
     def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                n = len(row["query_ids"]) // 8
-                q = np.frombuffer(row["query_matrix"], "<i4").reshape(n, -1).astype(np.float64)
+                ids = np.frombuffer(row["query_ids"], "<i8")
+                matrix = np.frombuffer(row["query_matrix"], "<i4").reshape(len(ids), -1)
+                known = {r["query_id"]: r["score"] for r in row["known"] or []}
+                bounds = np.array([known.get(i, -np.inf) for i in ids.tolist()], "<f8")
+                q = matrix.astype(np.float64)
                 best = np.maximum(q, 0) @ high.T + np.minimum(q, 0) @ low.T
                 ahead = np.zeros(best.shape, bool)
                 np.put_along_axis(ahead, np.argsort(-best, axis=1, kind="stable")[:, :FIRST_BLOCKS], True, axis=1)
-                bounds = np.frombuffer(row["bounds"], "<f8")
                 need = ahead if first else ~ahead & (best >= bounds[:, None])
                 for j in np.flatnonzero(need.any(0)):
-                    yield pa.RecordBatch.from_pylist([{**row, "block": int(blocks[j]), "wanted": np.flatnonzero(need[:, j]).astype("<i4").tobytes()}])
+                    own = need[:, j]
+                    yield pa.RecordBatch.from_pylist([{"block": int(blocks[j]), "part": row["query_group"] % parts, "query_ids": ids[own].tobytes(),
+                                                       "query_matrix": matrix[own].tobytes(), "bounds": bounds[own].tobytes()}])
 
-    return queries.mapInArrow(choose, "query_group bigint, query_ids binary, query_matrix binary, bounds binary, block bigint, wanted binary")
+    return queries.mapInArrow(choose, "block bigint, part bigint, query_ids binary, query_matrix binary, bounds binary")
 
 
 def nearest(vectors: DataFrame, queries: F.Column, k: int = 20, scale: int = 64, key: str = "vec_id", embedding: str = "embedding") -> DataFrame:
@@ -104,51 +121,47 @@ def nearest(vectors: DataFrame, queries: F.Column, k: int = 20, scale: int = 64,
     returned.
     """
     spark = vectors.sparkSession
+    # Neighbours in a coarse sign pattern share a block, which tightens its maxima.
+    sign = F.expr("aggregate(slice(vector, 1, 16), 0, (a, x) -> a * 2 + if(x >= 0, 1, 0))")
     whole = stored(vectors.select(F.col(key).alias("id"), queries.alias("asks"), quantised(embedding, scale).alias("vector"))
-                   .where("vector is not null and id is not null"), "vectors")
+                   .where("vector is not null and id is not null").withColumn("sign", sign), "vectors")
     count = whole.count()
     n_blocks = max(1, min(BLOCKS, count // BLOCK_ROWS))
-    # Neighbours in a coarse sign pattern share a block, which tightens its maxima.
-    sign = F.expr("aggregate(slice(vector, 1, 16), 0, (a, x) -> a * 2 + if(x >= 0, 1, 0))")
-    near = whole.withColumn("sign", sign)
-    edges = near.agg(F.percentile_approx("sign", [i / n_blocks for i in range(1, n_blocks)] or [0.5], 10 * BLOCKS)).first()[0] or [0]
-    edges = sorted(set(edges)) if n_blocks > 1 else []
-    cuts = F.array(*[F.lit(e) for e in edges]).cast("array<int>")
+    edges = []
+    if n_blocks > 1:
+        edges = sorted(set(whole.agg(F.percentile_approx("sign", [i / n_blocks for i in range(1, n_blocks)], 10 * BLOCKS)).first()[0]))
     # A frequent pattern leaves fewer edges than blocks; the blocks between two edges are then split by a hash.
     split = -(-n_blocks // (len(edges) + 1))
-    block = F.size(F.filter(cuts, lambda e: e < F.col("sign"))).cast("long") * split + F.pmod(F.xxhash64("id"), F.lit(split))
-    index = stored(_packed(near.withColumn("block", block).select("block", "id", "vector"), "block"), "vector-blocks")
+
+    @F.pandas_udf("bigint")
+    def edges_below(signs: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(edges, signs))
+
+    block = edges_below("sign") * split + F.pmod(F.xxhash64("id"), F.lit(split))
+    index = stored(_packed(whole.select(block.alias("block"), "id", "vector"), "block"), "vector-blocks")
     tops = index.select("block", "high", "low").collect()
     if not tops:
         return spark.createDataFrame([], f"query_id bigint, rank int, {key} bigint, score bigint")
-    summary = spark.sparkContext.broadcast((np.array([r["block"] for r in tops]), np.array([r["high"] for r in tops], np.float64),
-                                            np.array([r["low"] for r in tops], np.float64)))
+    summary = spark.sparkContext.broadcast((np.array([r["block"] for r in tops]),
+                                            *[np.stack([np.frombuffer(r[side], "<i4") for r in tops]).astype(np.float64) for side in ("high", "low")]))
     groups = max(1, whole.where("asks").count() // QUERY_ROWS)
-    asked = stored(_packed(whole.where("asks").withColumn("query_group", F.pmod(F.xxhash64("id"), F.lit(groups))), "query_group")
+    parts = -(-groups // PART_GROUPS)
+
+    def group(query: str) -> F.Column:
+        return F.pmod(F.xxhash64(query), F.lit(groups))
+
+    asked = stored(_packed(whole.where("asks").select(group("id").alias("query_group"), "id", "vector"), "query_group")
                    .select("query_group", F.col("ids").alias("query_ids"), F.col("matrix").alias("query_matrix")), "queries")
 
     def search(bounded: DataFrame, first: bool) -> DataFrame:
-        pairs = _plan(bounded, summary, k, first)
-        return _scored(pairs.repartition("block", "query_group").join(index.select("block", "ids", "matrix"), "block"), k)
+        return stored(_scored(_plan(bounded, summary, parts, first), index, parts, k), "scores")
 
-    none = F.udf(lambda ids: np.full(len(ids) // 8, -np.inf, "<f8").tobytes(), "binary")
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    early = stored(search(asked.withColumn("bounds", none("query_ids")), True), "first-scores")
-    kth = early.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") == k).select("query_id", "score")
-
-    def attach(frame):
-        import pandas as pd
-
-        row = frame.iloc[0]
-        bounds = pd.Series(-np.inf, index=np.frombuffer(row["query_ids"], "<i8"))
-        known = frame.dropna(subset=["query_id"])
-        bounds.loc[known["query_id"].astype("int64")] = known["score"].astype("float64").to_numpy()
-        return pd.DataFrame({"query_group": [row["query_group"]], "query_ids": [row["query_ids"]], "query_matrix": [row["query_matrix"]],
-                             "bounds": [bounds.to_numpy("<f8").tobytes()]})
-
-    grouped = asked.join(kth.withColumn("query_group", F.pmod(F.xxhash64("query_id"), F.lit(groups))), "query_group", "left")
-    bounded = grouped.groupBy("query_group").applyInPandas(attach, "query_group bigint, query_ids binary, query_matrix binary, bounds binary")
-    late = search(stored(bounded, "bounded-queries"), False)
+    known = "array<struct<query_id: bigint, score: bigint>>"
+    early = search(asked.withColumn("known", F.lit(None).cast(known)), True)
+    kth = (early.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") == k)
+           .groupBy(group("query_id").alias("query_group")).agg(F.collect_list(F.struct("query_id", "score")).alias("known")))
+    late = search(asked.join(kth, "query_group", "left"), False)
     return (early.unionByName(late).withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
             .select("query_id", "rank", F.col("id").alias(key), "score"))
 

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.llm import decontamination, html_text, jaccard, licenses, mixing, sharding, substrings, token_files, topk, toxicity
+from riskloom.llm import common, decontamination, html_text, jaccard, licenses, mixing, sharding, substrings, token_files, topk, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, mix string, placed string"
 
@@ -139,6 +139,28 @@ def test_nearest_equal_brute_force(spark):
         assert [(r.vec_id, r.score) for r in sorted((r for r in got if r.query_id == q), key=lambda r: r.rank)] == [(i, scores[i]) for i in best]
 
 
+def test_search_rows_are_never_broadcast(spark, monkeypatch):
+    """Blocks and their queries outgrow any estimate, so the driver must not collect them; several blocks and parts give exact results."""
+    plans = []
+
+    def stored(df, name):
+        if name == "scores":
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return common.stored(df, name)
+
+    monkeypatch.setattr(topk, "stored", stored)
+    for name, value in [("BLOCK_ROWS", 200), ("QUERY_ROWS", 10), ("PART_GROUPS", 2)]:
+        monkeypatch.setattr(topk, name, value)
+    vectors = np.floor(64 * np.random.default_rng(4).normal(0, 0.3, (1500, 8)))
+    rows = spark.createDataFrame([(i, [x / 64 for x in v]) for i, v in enumerate(vectors.tolist())], "vec_id long, embedding array<double>")
+    got = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in topk.nearest(rows, F.col("vec_id") % 20 == 0, k=7).collect()}
+    for q in range(0, 1500, 20):
+        scores = vectors @ vectors[q]
+        best = [i for i in np.lexsort((np.arange(1500), -scores)) if i != q][:7]
+        assert [got[q, n + 1] for n in range(7)] == [(i, scores[i]) for i in best]
+    assert len(plans) == 2 and all("FlatMapCoGroups" in p and "BroadcastHashJoin [block" not in p for p in plans)
+
+
 def test_page_text(spark):
     page = ("<html><head><title>t</title></head><body><nav>menu</nav><div>Site name</div><article><h1>A &amp; B</h1><p>one\n two<p>three<br></article>"
             "<div class='comments'>first!</div><div>{}</div><footer>f</footer></body>")
