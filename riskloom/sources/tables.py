@@ -156,11 +156,15 @@ CSV_OPTIONS = {
 }
 
 
+#: Rows in a CSV file, at most: a file whose fields may hold line breaks is read by one task.
+CSV_FILE_ROWS = 500_000
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> str:
-    """Write a table; CSV output carries a header and keeps column order and text."""
+    """Write a table; CSV output carries a header, keeps column order and text, and is cut into files of bounded length."""
     writer = df.write.mode(mode)
     if fmt == "csv":
-        writer.options(**CSV_OPTIONS).csv(path)
+        writer.options(**CSV_OPTIONS).option("maxRecordsPerFile", CSV_FILE_ROWS).csv(path)
     else:
         writer.format(fmt).save(path)
     return path

@@ -66,3 +66,11 @@ def test_csv_load_counts_what_it_cannot_read(spark):
     rows = {r["TransactionId"]: r for r in loaded.collect()}
     assert rows["t1"]["ProductCategory"] == ' a "b", c\r\nd ' and rows["t1"]["TransactionStartTime"].microsecond == 678901
     assert rows["t4"]["ProductCategory"] == "\\n" and (rows["t4"]["Amount"], rows["t4"]["Value"]) == (-1000.0, 7)
+
+
+def test_csv_files_have_bounded_length(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "CSV_FILE_ROWS", 10)
+    out = tables.write_table(spark.range(35).coalesce(1), str(tmp_path / "csv"), fmt="csv")
+    files = [f.read_text().splitlines()[1:] for f in (tmp_path / "csv").glob("*.csv")]
+    assert sorted(map(len, files)) == [5, 10, 10, 10]
+    assert spark.read.csv(out, header=True).count() == 35
