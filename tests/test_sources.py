@@ -3,9 +3,9 @@
 import os
 import tempfile
 
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrameWriter, functions as F
 
-from riskloom.plans import features
+from riskloom.plans import features, ingest
 from riskloom.plans.labeling import training_schema
 from riskloom.sources import schemas, tables
 
@@ -74,3 +74,18 @@ def test_csv_files_have_bounded_length(spark, tmp_path, monkeypatch):
     files = [f.read_text().splitlines()[1:] for f in (tmp_path / "csv").glob("*.csv")]
     assert sorted(map(len, files)) == [5, 10, 10, 10]
     assert spark.read.csv(out, header=True).count() == 35
+
+
+def test_ingest_writes_both_tables_without_sorting(spark, sf_small, tmp_path, monkeypatch):
+    """A partitioned write would sort all rows of a task."""
+    def refuse(*args):
+        raise AssertionError("a partitioned write")
+
+    monkeypatch.setattr(ingest, "output_path", lambda *args: str(tmp_path))
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", refuse)
+    accepted = ingest.ingest_transactions(spark, sf_small)
+    raw = tables.raw_transactions(spark, sf_small)
+    held_back = ingest.quarantined_rows(spark, str(tmp_path))
+    assert accepted.count() > 0 and held_back.where("reason is null").count() == 0
+    both = accepted.select(raw.columns).unionAll(held_back.select(raw.columns))
+    assert both.exceptAll(raw).count() == raw.exceptAll(both).count() == 0
