@@ -3,28 +3,28 @@
 Words and their first letters are hashed into an embedding table, so that
 inflected forms share what is learned; filters of several widths slide over
 the whole text and each keeps its largest response, from which a logistic unit
-makes the score.  The network is trained in numpy on a bounded sample of
-labelled documents, in which each document stands for as many as its class
-has for each one drawn, so that scores follow the true share of toxic documents.
-Thresholds are calibrated in the same way for each language, on a part of the
-sample that the training doesn't see.
+makes the score.  All labelled documents are used.  Four fifths are dealt into
+samples that train the network side by side; after each epoch Spark merges what
+the samples learned.  The other fifth calibrates a threshold for each language.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from copy import copy
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import read_table, word_and_stem_hashes
+from riskloom.llm.common import BROADCAST_KEYS, read_table, stored, word_and_stem_hashes
 
-#: Labelled documents of each class to learn from, at most.
-SAMPLE_ROWS = 4000
+#: Labelled documents in each of the samples that are learned from side by side, about.
+SAMPLE_ROWS = 8000
 BUCKETS = 1 << 18
-#: Sample documents in which a word has to occur to get an embedding.
+#: Documents learned from in which a word has to occur to get an embedding.
 LEAST_DOCS = 8
 #: Lengths in bytes of the word starts that are embedded besides the word.
 STEMS = (4, 5, 6, 7)
@@ -32,6 +32,10 @@ DIMENSIONS = 8
 WIDTHS = (1, 2, 3)
 FILTERS = 8
 EPOCHS = 6
+#: Documents whose score is closer to their label than this teach nothing more.
+LEAST_ERROR = 1e-2
+#: Numbers that are summed over the samples in one group.
+CHUNK = 1 << 13
 #: Threshold where a language has too few labelled documents of its own.
 THRESHOLD = 0.3
 
@@ -64,12 +68,16 @@ class TextCNN:
 
     def pooled(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Largest response of each filter, and where it is."""
-        x = self.params[0][at].sum(1)
+        x = np.take(self.params[0], at[:, 0], axis=0)
+        for stem in range(1, at.shape[1]):
+            x += np.take(self.params[0], at[:, stem], axis=0)
         tops = np.empty((len(WIDTHS), FILTERS), np.float32)
         places = np.empty((len(WIDTHS), FILTERS), np.int64)
         for i, width in enumerate(WIDTHS):
             n = len(x) - width + 1
-            out = sum(x[o:o + n] @ self.params[1 + i][o] for o in range(width))
+            out = x[:n] @ self.params[1 + i][0]
+            for o in range(1, width):
+                out += x[o:o + n] @ self.params[1 + i][o]
             places[i] = out.argmax(0)
             tops[i] = out[places[i], np.arange(FILTERS)]
         return np.maximum(tops + self.params[-3], 0), places
@@ -78,11 +86,13 @@ class TextCNN:
         tops, _ = self.pooled(self.rows[buckets])
         return float(1 / (1 + np.exp(-np.clip((tops * self.params[-2]).sum() + self.params[-1][0], -30, 30))))
 
-    def learn(self, buckets: np.ndarray, label: int, rate: float = 0.05, weight: float = 1.0) -> None:
-        """One gradient step for a document that counts ``weight`` times, with step sizes that adapt to each parameter."""
+    def learn(self, buckets: np.ndarray, label: int, rate: float = 0.05) -> None:
+        """One gradient step, with step sizes that adapt to each parameter."""
         at = self.rows[buckets]
         tops, places = self.pooled(at)
-        error = weight * (1 / (1 + np.exp(-np.clip((tops * self.params[-2]).sum() + self.params[-1][0], -30, 30))) - label)
+        error = 1 / (1 + np.exp(-np.clip((tops * self.params[-2]).sum() + self.params[-1][0], -30, 30))) - label
+        if abs(error) < LEAST_ERROR:
+            return
         back = error * self.params[-2] * (tops > 0)
         self._step(-2, ..., error * tops, rate)
         self._step(-1, ..., np.array([error], np.float32), rate)
@@ -99,24 +109,93 @@ class TextCNN:
         np.add.at(total, inverse, np.concatenate(grads))
         self._step(0, rows[rows > 0], total[rows > 0], rate)
 
+    def copy(self) -> TextCNN:
+        other = copy(self)
+        other.params, other.steps = [p.copy() for p in self.params], [p.copy() for p in self.steps]
+        return other
+
+    @staticmethod
+    def flat(arrays: list[np.ndarray]) -> np.ndarray:
+        return np.concatenate([a.ravel() for a in arrays]).astype(np.float64)
+
+    def move(self, by: np.ndarray, mass: np.ndarray) -> None:
+        """Add ``by`` to the parameters and ``mass`` to their squared gradients; both are flat."""
+        ends = np.cumsum([p.size for p in self.params])[:-1]
+        for p, q, b, m in zip(self.params, self.steps, np.split(by, ends), np.split(mass, ends), strict=True):
+            p += b.reshape(p.shape).astype(np.float32)
+            q += m.reshape(q.shape).astype(np.float32)
+
     def _step(self, which: int, rows, grad: np.ndarray, rate: float) -> None:
         self.steps[which][rows] += grad ** 2
         self.params[which][rows] -= rate * grad / np.sqrt(self.steps[which][rows])
 
 
-def train(texts: list[np.ndarray], labels: np.ndarray, weights: np.ndarray) -> TextCNN:
-    """A network fitted to texts that each stand for ``weights`` documents."""
-    counts = np.zeros(BUCKETS + 1, np.int32)
-    for text in texts:
-        counts[np.unique(text)] += 1
-    counts[0] = 0
-    rows = np.where(counts >= LEAST_DOCS, np.cumsum(counts >= LEAST_DOCS), 0).astype(np.int32)
-    weights = weights / weights.mean() if len(weights) else weights
-    model = TextCNN(rows, float(np.clip((labels * weights).mean() if len(labels) else 0.5, 1e-4, 1 - 1e-4)))
-    rng = np.random.default_rng(11)
-    for epoch in range(EPOCHS if len(set(labels.tolist())) == 2 else 0):
-        for i in rng.permutation(len(texts)):
-            model.learn(texts[i], int(labels[i]), 0.05 / (1 + epoch), float(weights[i]))
+def unpacked(words: bytes) -> np.ndarray:
+    return np.frombuffer(words, "<i4").reshape(-1, 1 + len(STEMS))
+
+
+def summed(parts: DataFrame, size: int) -> np.ndarray:
+    """The sum of vectors of ``size`` numbers that come in pieces: ``chunk`` (its number) and ``vector`` (doubles as bytes)."""
+    def add(group: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(v, "<f8") for v in group["vector"].to_pylist())
+        return pa.table({"chunk": group["chunk"][:1], "vector": pa.array([total.tobytes()], pa.binary())})
+
+    out = np.zeros(-(-size // CHUNK) * CHUNK)
+    for row in parts.groupBy("chunk").applyInArrow(add, "chunk int, vector binary").toLocalIterator():
+        out[row.chunk * CHUNK:(row.chunk + 1) * CHUNK] = np.frombuffer(row.vector, "<f8")
+    return out[:size]
+
+
+def pieces(vector: np.ndarray) -> pa.RecordBatch:
+    """A vector in the form that :func:`summed` takes, without pieces of zeros."""
+    rows = np.pad(vector.astype("<f8"), (0, -len(vector) % CHUNK)).reshape(-1, CHUNK)
+    used = np.flatnonzero(rows.any(axis=1))
+    return pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array([rows[i].tobytes() for i in used], pa.binary())], ["chunk", "vector"])
+
+
+def frequent_buckets(words: DataFrame) -> np.ndarray:
+    """Embedding row of each bucket, 0 for those in fewer than ``LEAST_DOCS`` documents."""
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(BUCKETS + 1)
+        for batch in batches:
+            for text in batch["words"].to_pylist():
+                counts[np.unique(unpacked(text))] += 1
+        yield pieces(counts)
+
+    often = summed(words.select("words").mapInArrow(count, "chunk int, vector binary"), BUCKETS + 1) >= LEAST_DOCS
+    often[0] = False
+    return np.where(often, np.cumsum(often), 0).astype(np.int32)
+
+
+def train(words: DataFrame, rate: float) -> TextCNN:
+    """A network fitted to all ``words`` (sample, label, words), of which a share of ``rate`` is toxic.
+
+    In each epoch every sample starts from the same network.  A parameter then
+    moves by the mean of its moves in the samples, weighted by the squared
+    gradients behind them, so that samples without a word don't hold it back.  These
+    squares are averaged in the same way: a sample's next steps are as long as if it were alone.
+    """
+    model = TextCNN(frequent_buckets(words), float(np.clip(rate, 1e-4, 1 - 1e-4)))
+    spark, size = words.sparkSession, sum(p.size for p in model.params)
+    for epoch in range(EPOCHS if 0 < rate < 1 else 0):
+        shared = spark.sparkContext.broadcast(model)
+
+        def learn(batches: Iterable[pa.RecordBatch], shared=shared, epoch=epoch) -> Iterator[pa.RecordBatch]:
+            rows = (row for b in batches for row in zip(*(b[c].to_pylist() for c in ("sample", "label", "words")), strict=True))
+            for sample, group in groupby(rows, key=lambda row: row[0]):
+                start, texts = shared.value, list(group)
+                own = start.copy()
+                for i in np.random.default_rng([epoch, sample]).permutation(len(texts)):
+                    own.learn(unpacked(texts[i][2]), texts[i][1], 0.05 / (1 + epoch))
+                moved = own.flat(own.params) - start.flat(start.params)
+                # A small gradient may move a parameter without changing its rounded sum of squares.
+                mass = np.where(moved, np.maximum(own.flat(own.steps) - start.flat(start.steps), 1e-9), 0)
+                yield pieces(np.concatenate([mass, mass * moved, mass * mass]))
+
+        total = summed(words.select("sample", "label", "words").mapInArrow(learn, "chunk int, vector binary"), 3 * size)
+        mass, moved, squares = np.split(total, 3)
+        model = model.copy()
+        model.move(moved / np.maximum(mass, 1e-30), squares / np.maximum(mass, 1e-30))
     return model
 
 
@@ -125,6 +204,7 @@ def best_threshold(scores: np.ndarray, labels: np.ndarray, weights: np.ndarray)
     order = np.argsort(-scores, kind="stable")
     hits = np.cumsum((labels * weights)[order])
     f1 = 2 * hits / (np.cumsum(weights[order]) + (labels * weights).sum())
+    f1[:-1][np.diff(scores[order]) == 0] = -1  # equal scores stay on one side
     i = int(f1.argmax())
     return float((scores[order[i]] + (scores[order[i + 1]] if i + 1 < len(scores) else 0)) / 2)
 
@@ -133,34 +213,39 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, usable: Column, key: str
                    lang: str = "lang", label: str = "toxic") -> tuple[TextCNN, dict[str, float]]:
     """The trained network and the threshold of each language.
 
-    Learns from up to ``SAMPLE_ROWS`` labelled documents of each class, chosen by
-    a hash of the key among the rows of ``labels`` that are ``usable``, and weights
-    them by the number of such rows in their class.
+    Uses all documents that the ``usable`` rows of ``labels`` mark 0 or 1.
     """
-    known = labels.where(usable & F.col(label).isin(0, 1)).select(F.col(key).alias("id"), F.col(label).alias("label"))
-    chosen = known.where("label = 1").orderBy(F.xxhash64("id")).limit(SAMPLE_ROWS).unionByName(
-        known.where("label = 0").orderBy(F.xxhash64("id")).limit(SAMPLE_ROWS))
-    stands_for = {int(r["label"]): max(1.0, r["count"] / SAMPLE_ROWS) for r in known.groupBy("label").count().collect()}
+    known = labels.where(usable & F.col(label).isin(0, 1)).select(F.col(key).alias("id"), F.col(label).cast("int").alias("label"))
+    count = known.count()
+    samples = -(-count * 4 // (5 * SAMPLE_ROWS)) or 1
 
-    def buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             packed = [word_buckets(t).astype("<i4").tobytes() for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["id"], batch["lang"], batch["label"], pa.array(packed, pa.binary())],
                                              ["id", "lang", "label", "words"])
 
-    sample = (docs.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(lang), F.lit("")).alias("lang"), F.col(text).alias("text"))
-              .join(F.broadcast(chosen), "id").select("id", "lang", F.col("label").cast("int").alias("label"), "text")
-              .mapInArrow(buckets, "id bigint, lang string, label int, words binary").toPandas().sort_values("id"))
-    texts = [np.frombuffer(w, "<i4").reshape(-1, 1 + len(STEMS)) for w in sample["words"]]
-    marks = sample["label"].to_numpy(np.int64)
-    weights = np.array([stands_for[m] for m in marks.tolist()])
-    aside = np.arange(len(texts)) % 5 == 0
-    model = train([t for t, a in zip(texts, aside, strict=True) if not a], marks[~aside], weights[~aside])
-    scores = np.array([model.score(t) for t, a in zip(texts, aside, strict=True) if a])
+    dealt = F.xxhash64("id")
+    words = stored(
+        docs.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(lang), F.lit("")).alias("lang"), F.col(text).alias("text"))
+        .join(F.broadcast(known) if count <= BROADCAST_KEYS else known, "id").select("id", "lang", "label", "text")
+        .mapInArrow(hashed, "id bigint, lang string, label int, words binary")
+        .withColumn("sample", F.when(F.pmod(dealt, F.lit(5)) > 0, F.pmod(F.shiftright(dealt, 8), F.lit(samples))).otherwise(-1).cast("int"))
+        .repartition(samples + 1, "sample").sortWithinPartitions("sample", "id"), "labelled-words")
+    learned = words.where("sample >= 0")
+    model = train(learned, learned.agg(F.avg("label")).first()[0] or 0.0)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("double")
+    def score(texts):
+        return texts.map(lambda t: round(shared.value.score(unpacked(t)), 4))
+
+    found = (words.where("sample < 0").select("lang", "label", score("words").alias("score"))
+             .groupBy("lang", "label", "score").agg(F.count("*").alias("weight")).toPandas())
     thresholds = {}
-    for name, rows in sample[aside].assign(score=scores, weight=weights[aside]).groupby("lang"):
-        if min(rows["label"].sum(), (1 - rows["label"]).sum()) >= 20:
-            thresholds[name] = best_threshold(rows["score"].to_numpy(), rows["label"].to_numpy(), rows["weight"].to_numpy())
+    for name, rows in found.groupby("lang"):
+        if min(rows["weight"][rows["label"] == k].sum() for k in (0, 1)) >= 20:
+            thresholds[name] = best_threshold(*(rows[c].to_numpy() for c in ("score", "label", "weight")))
     return model, thresholds
 
 

@@ -251,6 +251,17 @@ def test_toxicity_follows_the_true_share_when_the_sample_is_capped(spark, monkey
     assert toxicity.best_threshold(scores, labels, np.array([1, 100, 1, 100])) == pytest.approx(0.85)
 
 
+def test_toxicity_learns_from_all_labelled_documents(spark, monkeypatch):
+    """The abusive words are made up for this test: each is in 30 of 2,400 documents."""
+    monkeypatch.setattr(toxicity, "SAMPLE_ROWS", 100)
+    rng = random.Random(6)
+    bad = ["".join(rng.choices("qrstuvwxyz", k=8)) for _ in range(20)]
+    rows = [(i, " ".join([*words(rng, 10), *([bad[i // 4 % 20]] if i % 4 == 0 else [])]), "en", int(i % 4 == 0)) for i in range(2400)]
+    data = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int").checkpoint()
+    model, _ = toxicity.fit_classifier(data.drop("toxic"), data.select("doc_id", "toxic"), ~toxicity.held_out())
+    assert all(model.rows[toxicity.word_buckets(word)[0]].all() for word in bad)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert not jaccard.near_duplicates(none).collect() and not substrings.drop_repeats(none).collect()
