@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.common import BROADCAST_KEYS, read_table, stored, word_and_stem_hashes
 
 #: Labelled documents in each of the samples that are learned from side by side, about.
-SAMPLE_ROWS = 8000
+SAMPLE_ROWS = 16_000
 BUCKETS = 1 << 18
 #: Documents learned from in which a word has to occur to get an embedding.
 LEAST_DOCS = 8
@@ -86,9 +86,8 @@ class TextCNN:
         tops, _ = self.pooled(self.rows[buckets])
         return float(1 / (1 + np.exp(-np.clip((tops * self.params[-2]).sum() + self.params[-1][0], -30, 30))))
 
-    def learn(self, buckets: np.ndarray, label: int, rate: float = 0.05) -> None:
-        """One gradient step, with step sizes that adapt to each parameter."""
-        at = self.rows[buckets]
+    def learn(self, at: np.ndarray, label: int, rate: float = 0.05) -> None:
+        """One gradient step for a text given by its embedding rows, with step sizes that adapt to each parameter."""
         tops, places = self.pooled(at)
         error = 1 / (1 + np.exp(-np.clip((tops * self.params[-2]).sum() + self.params[-1][0], -30, 30))) - label
         if abs(error) < LEAST_ERROR:
@@ -135,9 +134,9 @@ def unpacked(words: bytes) -> np.ndarray:
 
 
 def summed(parts: DataFrame, size: int) -> np.ndarray:
-    """The sum of vectors of ``size`` numbers that come in pieces: ``chunk`` (its number) and ``vector`` (doubles as bytes)."""
+    """The sum of vectors of ``size`` numbers that come in pieces: ``chunk`` (its number) and ``vector`` (floats as bytes)."""
     def add(group: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(v, "<f8") for v in group["vector"].to_pylist())
+        total = sum(np.frombuffer(v, "<f4").astype(np.float64) for v in group["vector"].to_pylist())
         return pa.table({"chunk": group["chunk"][:1], "vector": pa.array([total.tobytes()], pa.binary())})
 
     out = np.zeros(-(-size // CHUNK) * CHUNK)
@@ -148,35 +147,44 @@ def summed(parts: DataFrame, size: int) -> np.ndarray:
 
 def pieces(vector: np.ndarray) -> pa.RecordBatch:
     """A vector in the form that :func:`summed` takes, without pieces of zeros."""
-    rows = np.pad(vector.astype("<f8"), (0, -len(vector) % CHUNK)).reshape(-1, CHUNK)
+    rows = np.pad(vector.astype("<f4"), (0, -len(vector) % CHUNK)).reshape(-1, CHUNK)
     used = np.flatnonzero(rows.any(axis=1))
     return pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array([rows[i].tobytes() for i in used], pa.binary())], ["chunk", "vector"])
 
 
-def frequent_buckets(words: DataFrame) -> np.ndarray:
+def frequent_buckets(texts: DataFrame) -> np.ndarray:
     """Embedding row of each bucket, 0 for those in fewer than ``LEAST_DOCS`` documents."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(BUCKETS + 1)
         for batch in batches:
-            for text in batch["words"].to_pylist():
-                counts[np.unique(unpacked(text))] += 1
+            for text in batch["text"].to_pylist():
+                counts[np.unique(word_buckets(text))] += 1
         yield pieces(counts)
 
-    often = summed(words.select("words").mapInArrow(count, "chunk int, vector binary"), BUCKETS + 1) >= LEAST_DOCS
+    often = summed(texts.select("text").mapInArrow(count, "chunk int, vector binary"), BUCKETS + 1) >= LEAST_DOCS
     often[0] = False
     return np.where(often, np.cumsum(often), 0).astype(np.int32)
 
 
-def train(words: DataFrame, rate: float) -> TextCNN:
-    """A network fitted to all ``words`` (sample, label, words), of which a share of ``rate`` is toxic.
+def train(texts: DataFrame, rate: float) -> TextCNN:
+    """A network fitted to all ``texts`` (sample, label, text), of which a share of ``rate`` is toxic.
 
     In each epoch every sample starts from the same network.  A parameter then
     moves by the mean of its moves in the samples, weighted by the squared
     gradients behind them, so that samples without a word don't hold it back.  These
     squares are averaged in the same way: a sample's next steps are as long as if it were alone.
     """
-    model = TextCNN(frequent_buckets(words), float(np.clip(rate, 1e-4, 1 - 1e-4)))
-    spark, size = words.sparkSession, sum(p.size for p in model.params)
+    known = frequent_buckets(texts)
+    model = TextCNN(known, float(np.clip(rate, 1e-4, 1 - 1e-4)))
+    spark, size = texts.sparkSession, sum(p.size for p in model.params)
+    lookup = spark.sparkContext.broadcast(known)
+
+    def looked_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packed = [lookup.value[word_buckets(t)].astype("<i4").tobytes() for t in batch["text"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["sample"], batch["label"], pa.array(packed, pa.binary())], ["sample", "label", "words"])
+
+    words = stored(texts.select("sample", "label", "text").mapInArrow(looked_up, "sample int, label int, words binary"), "labelled-words")
     for epoch in range(EPOCHS if 0 < rate < 1 else 0):
         shared = spark.sparkContext.broadcast(model)
 
@@ -193,6 +201,7 @@ def train(words: DataFrame, rate: float) -> TextCNN:
                 yield pieces(np.concatenate([mass, mass * moved, mass * mass]))
 
         total = summed(words.select("sample", "label", "words").mapInArrow(learn, "chunk int, vector binary"), 3 * size)
+        shared.destroy()  # else every epoch's network stays on the disks
         mass, moved, squares = np.split(total, 3)
         model = model.copy()
         model.move(moved / np.maximum(mass, 1e-30), squares / np.maximum(mass, 1e-30))
@@ -219,28 +228,21 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, usable: Column, key: str
     count = known.count()
     samples = -(-count * 4 // (5 * SAMPLE_ROWS)) or 1
 
-    def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            packed = [word_buckets(t).astype("<i4").tobytes() for t in batch["text"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["id"], batch["lang"], batch["label"], pa.array(packed, pa.binary())],
-                                             ["id", "lang", "label", "words"])
-
     dealt = F.xxhash64("id")
-    words = stored(
+    texts = stored(
         docs.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(lang), F.lit("")).alias("lang"), F.col(text).alias("text"))
         .join(F.broadcast(known) if count <= BROADCAST_KEYS else known, "id").select("id", "lang", "label", "text")
-        .mapInArrow(hashed, "id bigint, lang string, label int, words binary")
         .withColumn("sample", F.when(F.pmod(dealt, F.lit(5)) > 0, F.pmod(F.shiftright(dealt, 8), F.lit(samples))).otherwise(-1).cast("int"))
-        .repartition(samples + 1, "sample").sortWithinPartitions("sample", "id"), "labelled-words")
-    learned = words.where("sample >= 0")
+        .repartition(samples + 1, "sample").sortWithinPartitions("sample", "id"), "labelled-texts")
+    learned = texts.where("sample >= 0")
     model = train(learned, learned.agg(F.avg("label")).first()[0] or 0.0)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
-    def score(texts):
-        return texts.map(lambda t: round(shared.value.score(unpacked(t)), 4))
+    def score(column):
+        return column.map(lambda t: round(shared.value.score(word_buckets(t)), 4))
 
-    found = (words.where("sample < 0").select("lang", "label", score("words").alias("score"))
+    found = (texts.where("sample < 0").select("lang", "label", score(F.coalesce("text", F.lit(""))).alias("score"))
              .groupBy("lang", "label", "score").agg(F.count("*").alias("weight")).toPandas())
     thresholds = {}
     for name, rows in found.groupby("lang"):
