@@ -12,17 +12,20 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from copy import copy
-from itertools import groupby
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import RDD
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.common import BROADCAST_KEYS, read_table, stored, word_and_stem_hashes
 
 #: Labelled documents in each of the samples that are learned from side by side, about.
 SAMPLE_ROWS = 16_000
+#: Texts whose words a task holds at a time while it learns.
+TEXTS_AT_ONCE = 500
 BUCKETS = 1 << 18
 #: Documents learned from in which a word has to occur to get an embedding.
 LEAST_DOCS = 8
@@ -115,7 +118,7 @@ class TextCNN:
 
     @staticmethod
     def flat(arrays: list[np.ndarray]) -> np.ndarray:
-        return np.concatenate([a.ravel() for a in arrays]).astype(np.float64)
+        return np.concatenate([a.ravel() for a in arrays])
 
     def move(self, by: np.ndarray, mass: np.ndarray) -> None:
         """Add ``by`` to the parameters and ``mass`` to their squared gradients; both are flat."""
@@ -133,35 +136,36 @@ def unpacked(words: bytes) -> np.ndarray:
     return np.frombuffer(words, "<i4").reshape(-1, 1 + len(STEMS))
 
 
-def summed(parts: DataFrame, size: int) -> np.ndarray:
-    """The sum of vectors of ``size`` numbers that come in pieces: ``chunk`` (its number) and ``vector`` (floats as bytes)."""
+def summed(parts: RDD, size: int, vectors: int = 1) -> np.ndarray:
+    """The sums of ``vectors`` vectors of ``size`` numbers each, one a row, that come in :func:`pieces`."""
     def add(group: pa.Table) -> pa.Table:
         total = sum(np.frombuffer(v, "<f4").astype(np.float64) for v in group["vector"].to_pylist())
         return pa.table({"chunk": group["chunk"][:1], "vector": pa.array([total.tobytes()], pa.binary())})
 
-    out = np.zeros(-(-size // CHUNK) * CHUNK)
-    for row in parts.groupBy("chunk").applyInArrow(add, "chunk int, vector binary").toLocalIterator():
-        out[row.chunk * CHUNK:(row.chunk + 1) * CHUNK] = np.frombuffer(row.vector, "<f8")
-    return out[:size]
+    out = np.zeros((vectors * -(-size // CHUNK), CHUNK))
+    for row in parts.toDF("chunk int, vector binary").groupBy("chunk").applyInArrow(add, "chunk int, vector binary").collect():
+        out[row.chunk] = np.frombuffer(row.vector, "<f8")
+    return out.reshape(vectors, -1)[:, :size]
 
 
-def pieces(vector: np.ndarray) -> pa.RecordBatch:
-    """A vector in the form that :func:`summed` takes, without pieces of zeros."""
-    rows = np.pad(vector.astype("<f4"), (0, -len(vector) % CHUNK)).reshape(-1, CHUNK)
-    used = np.flatnonzero(rows.any(axis=1))
-    return pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array([rows[i].tobytes() for i in used], pa.binary())], ["chunk", "vector"])
+def pieces(vector: np.ndarray, which: int = 0) -> Iterator[tuple[int, bytes]]:
+    """Vector number ``which`` in the form that :func:`summed` takes, without pieces of zeros."""
+    first = which * -(-len(vector) // CHUNK)
+    for i in range(0, len(vector), CHUNK):
+        piece = vector[i:i + CHUNK]
+        if piece.any():
+            yield first + i // CHUNK, np.pad(piece.astype("<f4"), (0, CHUNK - len(piece))).tobytes()
 
 
 def frequent_buckets(texts: DataFrame) -> np.ndarray:
     """Embedding row of each bucket, 0 for those in fewer than ``LEAST_DOCS`` documents."""
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(rows: Iterable[Row]) -> Iterator[tuple[int, bytes]]:
         counts = np.zeros(BUCKETS + 1)
-        for batch in batches:
-            for text in batch["text"].to_pylist():
-                counts[np.unique(word_buckets(text))] += 1
-        yield pieces(counts)
+        for row in rows:
+            counts[np.unique(word_buckets(row.text))] += 1
+        yield from pieces(counts)
 
-    often = summed(texts.select("text").mapInArrow(count, "chunk int, vector binary"), BUCKETS + 1) >= LEAST_DOCS
+    often = summed(texts.select("text").rdd.mapPartitions(count), BUCKETS + 1)[0] >= LEAST_DOCS
     often[0] = False
     return np.where(often, np.cumsum(often), 0).astype(np.int32)
 
@@ -180,7 +184,7 @@ def train(texts: DataFrame, rate: float) -> TextCNN:
     lookup = spark.sparkContext.broadcast(known)
 
     def looked_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, TEXTS_AT_ONCE) for b in batches for i in range(0, len(b), TEXTS_AT_ONCE)):
             packed = [lookup.value[word_buckets(t)].astype("<i4").tobytes() for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["sample"], batch["label"], pa.array(packed, pa.binary())], ["sample", "label", "words"])
 
@@ -188,21 +192,23 @@ def train(texts: DataFrame, rate: float) -> TextCNN:
     for epoch in range(EPOCHS if 0 < rate < 1 else 0):
         shared = spark.sparkContext.broadcast(model)
 
-        def learn(batches: Iterable[pa.RecordBatch], shared=shared, epoch=epoch) -> Iterator[pa.RecordBatch]:
-            rows = (row for b in batches for row in zip(*(b[c].to_pylist() for c in ("sample", "label", "words")), strict=True))
-            for sample, group in groupby(rows, key=lambda row: row[0]):
-                start, texts = shared.value, list(group)
+        def learn(rows: Iterable[Row], shared=shared, epoch=epoch) -> Iterator[tuple[int, bytes]]:
+            for sample, group in groupby(rows, key=lambda row: row.sample):
+                start, order = shared.value, np.random.default_rng([epoch, sample])
                 own = start.copy()
-                for i in np.random.default_rng([epoch, sample]).permutation(len(texts)):
-                    own.learn(unpacked(texts[i][2]), texts[i][1], 0.05 / (1 + epoch))
+                while texts := list(islice(group, TEXTS_AT_ONCE)):
+                    for i in order.permutation(len(texts)):
+                        own.learn(unpacked(texts[i].words), texts[i].label, 0.05 / (1 + epoch))
                 moved = own.flat(own.params) - start.flat(start.params)
                 # A small gradient may move a parameter without changing its rounded sum of squares.
-                mass = np.where(moved, np.maximum(own.flat(own.steps) - start.flat(start.steps), 1e-9), 0)
-                yield pieces(np.concatenate([mass, mass * moved, mass * mass]))
+                mass = np.where(moved, np.maximum(own.flat(own.steps) - start.flat(start.steps), np.float32(1e-9)), np.float32(0))
+                yield from pieces(mass)
+                yield from pieces(mass * moved, 1)
+                yield from pieces(mass * mass, 2)
 
-        total = summed(words.select("sample", "label", "words").mapInArrow(learn, "chunk int, vector binary"), 3 * size)
+        # Rows of words are long: an RDD passes them on a few at a time, Arrow in batches of thousands.
+        mass, moved, squares = summed(words.select("sample", "label", "words").rdd.mapPartitions(learn), size, 3)
         shared.destroy()  # else every epoch's network stays on the disks
-        mass, moved, squares = np.split(total, 3)
         model = model.copy()
         model.move(moved / np.maximum(mass, 1e-30), squares / np.maximum(mass, 1e-30))
     return model
@@ -233,7 +239,7 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, usable: Column, key: str
         docs.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(lang), F.lit("")).alias("lang"), F.col(text).alias("text"))
         .join(F.broadcast(known) if count <= BROADCAST_KEYS else known, "id").select("id", "lang", "label", "text")
         .withColumn("sample", F.when(F.pmod(dealt, F.lit(5)) > 0, F.pmod(F.shiftright(dealt, 8), F.lit(samples))).otherwise(-1).cast("int"))
-        .repartition(samples + 1, "sample").sortWithinPartitions("sample", "id"), "labelled-texts")
+        .repartition(samples + 1, "sample").sortWithinPartitions("sample", dealt), "labelled-texts")
     learned = texts.where("sample >= 0")
     model = train(learned, learned.agg(F.avg("label")).first()[0] or 0.0)
     shared = docs.sparkSession.sparkContext.broadcast(model)
