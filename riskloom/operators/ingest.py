@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +13,9 @@ from riskloom.sources.tables import amount_nan_as_null
 
 REQUIRED = ["CustomerId", "TransactionStartTime", "Amount"]
 
+#: Different rows that one task of :func:`dedupe` holds in memory, about.
+ROWS_PER_TASK = 200_000
+
 
 def quarantine_reason(raw: DataFrame) -> F.Column:
     """Every reason a raw row cannot feed customer features, or NULL."""
@@ -48,7 +54,15 @@ def with_status(raw: DataFrame) -> DataFrame:
 def dedupe(raw: DataFrame) -> DataFrame:
     """One row per distinct row over all columns (NULL equals NULL, NaN equals NaN).
 
-    A distinct aggregation is combined map-side first, so even one row
-    repeated a huge number of times is reduced before the shuffle.
+    Each batch of some thousand rows drops its own copies first, so even one row
+    repeated a huge number of times is reduced before the shuffle.  The number of
+    tasks after it follows the number of rows, so that none has to hold many.
     """
-    return raw.dropDuplicates()
+    def without_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = batch.schema.names
+            yield from pa.Table.from_batches([batch]).group_by(names, use_threads=False).aggregate([]).select(names).to_batches()
+
+    tasks = -(-raw.count() // ROWS_PER_TASK) or 1
+    fewer = raw.mapInArrow(without_copies, raw.schema)
+    return fewer.withColumn("__hash", F.xxhash64(*raw.columns)).repartition(tasks, "__hash").dropDuplicates().drop("__hash")
