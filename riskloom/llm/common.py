@@ -12,22 +12,36 @@ from riskloom.config import checkpoint_dir
 
 #: Keys that :func:`filter_keys` sends to every executor, at most (32 MB).
 BROADCAST_KEYS = 4_000_000
+#: Size of the row groups in which :func:`stored` writes long rows.
+LONG_ROWS_BYTES = 8 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def _file_by_file(spark: SparkSession) -> SparkSession:
+    """A session in which a task reads one file, of up to a gigabyte."""
+    own = spark.newSession()
+    for setting in ("maxPartitionBytes", "openCostInBytes"):
+        own.conf.set(f"spark.sql.files.{setting}", 1 << 30)
+    own.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
+    return own
+
+
+def stored(df: DataFrame, name: str, long_rows: bool = False) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back.
 
     Later steps scan the written copy, so a lost executor costs no more than
-    its own unfinished tasks.
+    its own unfinished tasks.  A task holds up to 4,096 rows of a row group at
+    a time; ``long_rows`` makes the row groups small, for rows of many kilobytes.
+    Each file of long rows is then read by one task, so that what was written
+    together stays together.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark)}/riskloom/{name}/{uuid.uuid4().hex[:12]}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    (df.write.option("parquet.block.size", LONG_ROWS_BYTES) if long_rows else df.write).parquet(path)
+    return (_file_by_file(spark) if long_rows else spark).read.schema(df.schema).parquet(path)
 
 
 def filter_keys(rows: DataFrame, key: str) -> DataFrame:

@@ -188,7 +188,7 @@ def train(texts: DataFrame, rate: float) -> TextCNN:
             packed = [lookup.value[word_buckets(t)].astype("<i4").tobytes() for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["sample"], batch["label"], pa.array(packed, pa.binary())], ["sample", "label", "words"])
 
-    words = stored(texts.select("sample", "label", "text").mapInArrow(looked_up, "sample int, label int, words binary"), "labelled-words")
+    words = stored(texts.select("sample", "label", "text").mapInArrow(looked_up, "sample int, label int, words binary"), "labelled-words", long_rows=True)
     for epoch in range(EPOCHS if 0 < rate < 1 else 0):
         shared = spark.sparkContext.broadcast(model)
 
@@ -233,13 +233,15 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, usable: Column, key: str
     known = labels.where(usable & F.col(label).isin(0, 1)).select(F.col(key).alias("id"), F.col(label).cast("int").alias("label"))
     count = known.count()
     samples = -(-count * 4 // (5 * SAMPLE_ROWS)) or 1
+    others = -(-samples // 4)  # parts of the documents that set the thresholds, numbered from -1 down
 
     dealt = F.xxhash64("id")
     texts = stored(
         docs.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(lang), F.lit("")).alias("lang"), F.col(text).alias("text"))
         .join(F.broadcast(known) if count <= BROADCAST_KEYS else known, "id").select("id", "lang", "label", "text")
-        .withColumn("sample", F.when(F.pmod(dealt, F.lit(5)) > 0, F.pmod(F.shiftright(dealt, 8), F.lit(samples))).otherwise(-1).cast("int"))
-        .repartition(samples + 1, "sample").sortWithinPartitions("sample", dealt), "labelled-texts")
+        .withColumn("sample", F.when(F.pmod(dealt, F.lit(5)) > 0, F.pmod(F.shiftright(dealt, 8), F.lit(samples)))
+                    .otherwise(-1 - F.pmod(F.shiftright(dealt, 8), F.lit(others))).cast("int"))
+        .repartition(samples + others, "sample").sortWithinPartitions("sample", dealt), "labelled-texts", long_rows=True)
     learned = texts.where("sample >= 0")
     model = train(learned, learned.agg(F.avg("label")).first()[0] or 0.0)
     shared = docs.sparkSession.sparkContext.broadcast(model)

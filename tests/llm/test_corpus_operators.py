@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -226,6 +227,15 @@ def test_licenses_inside_long_lines(spark):
     assert sorted((r.doc_id, r.license) for r in got) == [(1, "MIT"), (2, "MIT"), (3, "MIT"), (4, "Apache-2.0"), (4, "MIT")]
 
 
+def test_long_rows_are_read_in_small_parts_by_one_task_a_file(spark):
+    rows = spark.range(3000).repartition(3, "id").withColumn("data", F.expr("unhex(array_join(transform(sequence(1, 400), i -> sha2(concat(id, ' ', i), 256)), ''))"))
+    back = common.stored(rows, "long-rows", long_rows=True)
+    files = [pq.ParquetFile(f.removeprefix("file:")) for f in back.inputFiles()]
+    assert max(f.metadata.num_row_groups for f in files) > 1
+    assert max(f.metadata.row_group(i).total_byte_size for f in files for i in range(f.metadata.num_row_groups)) < 2 * common.LONG_ROWS_BYTES
+    assert sorted(back.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()) == sorted(f.metadata.num_rows for f in files)
+
+
 def test_toxicity_on_held_out_rows(spark):
     """The abusive word is made up for this test."""
     rng = random.Random(3)
