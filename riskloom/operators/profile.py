transaction_conflicts: compare whole rows of repeated ids only

Symptom: Listing conflicting transaction ids spilled to disk: tasks held whole rows of all transactions, to group them and then to sort them.
Evidence: On 26 million transactions (0.73 GB, 6 cores, 4 GB heap) it spilled 817 MB, shuffled 5,770 MB, took 995 CPU seconds and up to 621 MB in a task, though few ids come more than once.
Fix: A count that reads only the ids finds those with several rows; only their rows are shuffled, grouped and sorted. The number of counting tasks follows the number of rows.
Effect: at 1 GB of input CPU 942 -> 286 s, shuffle 6.31 -> 0.35 GB, spill 1.37 -> 0.00 GB, read 0.56 -> 0.58 GB, longest task 30 -> 6 s, peak JVM execution memory of a task 973 -> 84 MB; at 6 GB of input CPU 4662 -> 768 s, shuffle 38.40 -> 2.08 GB, spill 11.09 -> 0.00 GB, read 3.40 -> 3.54 GB, longest task 44 -> 12 s, peak JVM execution memory of a task 1510 -> 201 MB; with hot keys, at 1 GB of input CPU 1004 -> 348 s, shuffle 6.45 -> 0.36 GB, spill 1.59 -> 0.00 GB, read 0.54 -> 0.57 GB, longest task 37 -> 10 s, peak JVM execution memory of a task 973 -> 84 MB.

@@ -8,15 +8,22 @@ aggregated (value, n) rows, whose size is the number of distinct values.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskloom.config import materialize
 from riskloom.functions import time as tf
 from riskloom.functions.stats import ratio
+from riskloom.operators.joins import lookup_join
 from riskloom.operators.quantiles import exact_quantiles
 
 TS = "TransactionStartTime"
+#: Hashes of keys that one task of :func:`conflicting_versions` counts, about.
+HASHES_PER_TASK = 200_000
 
 
 def _missing(df: DataFrame, name: str) -> Column:
@@ -242,13 +249,39 @@ def frequencies(txn: DataFrame, values: dict[str, Column], always: dict[str, lis
             .withColumn("rank", F.row_number().over(ranked)))
 
 
+def _repeated(hashes: DataFrame) -> DataFrame:
+    """The values of the one column of ``hashes`` that more than one row has.
+
+    Each batch of some thousand rows is counted by itself first, so that a value
+    repeated a huge number of times doesn't fill one task.  The number of tasks
+    after that follows the number of rows, so that none has to hold many values.
+    """
+    name = hashes.columns[0]
+
+    def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(name, use_threads=False).aggregate([([], "count_all")])
+            yield from groups.select([name, "count_all"]).to_batches()
+
+    tasks = -(-hashes.count() // HASHES_PER_TASK) or 1
+    some = hashes.mapInArrow(counted, f"{name} long, count_all long").repartition(tasks, name)
+    return some.groupBy(name).agg(F.sum("count_all").alias("n")).where("n > 1").select(name)
+
+
 def conflicting_versions(df: DataFrame, key: str, amount: str) -> DataFrame:
     """One row per key whose rows are not all copies: rows, versions, changed columns, range of ``amount``.
 
+    Most keys have a single row.  They are left out first, by a count that reads
+    only the key, so that whole rows are shuffled and sorted only for the others.
+    The count goes by a hash of the key, which null has as well; single rows whose
+    keys share a hash stay in and drop out at the end.
     Copies are counted before the rows of a key meet, so a row repeated many
     times costs one row per task.
     """
-    versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    hashed = df.withColumn("__hash", F.xxhash64(key))
+    repeated = materialize(_repeated(hashed.select("__hash")))
+    suspects = lookup_join(hashed, repeated, "__hash", "left_semi").drop("__hash")
+    versions = suspects.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
     others = [c for c in df.columns if c != key]
 
     def differs(c: str) -> Column:

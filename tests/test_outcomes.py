@@ -6,6 +6,7 @@ import pytest
 
 from riskloom.operators import metrics as mt
 from riskloom.operators import outcomes as oc
+from riskloom.operators.joins import lookup_join
 from riskloom.plans import defaults, features, profile, scoring
 
 
@@ -105,6 +106,25 @@ def test_conflicts_name_the_columns_that_differ(spark):
     assert got == {("a", 3, 2, ("Amount", "t"), 1.0, 2.0), ("c", 2, 2, ("Amount",), None, None)}
 
 
+def test_conflicts_compare_whole_rows_of_repeated_ids_only(spark, monkeypatch):
+    """A null id counts as an id, also where the repeated ids are too many to broadcast."""
+    seen = []
+
+    def join(big, small, on, how):
+        seen.append(lookup_join(big, small, on, how, max_rows))
+        return seen[-1]
+
+    monkeypatch.setattr(profile.prof, "lookup_join", join)
+    monkeypatch.setattr(profile.prof, "HASHES_PER_TASK", 10)
+    rows = [(f"single{i}", 1.0, "x") for i in range(50)] + [("copy", 1.0, "x")] * 3 + [("a", 1.0, "x"), ("a", 1.0, "y"), (None, 1.0, "x"), (None, None, "x")]
+    df = spark.createDataFrame(rows, "id string, Amount double, t string")
+    for max_rows in (100, 0):
+        got = {r.id: (r.n_rows, r.n_versions, r.changed) for r in profile.prof.conflicting_versions(df, "id", "Amount").collect()}
+        assert got == {"a": (2, 2, ["t"]), None: (2, 2, ["Amount"])}
+        assert seen[-1].count() == 7
+    assert profile.prof.conflicting_versions(df.limit(0), "id", "Amount").count() == 0
+
+
 def test_client_drift_sums_to_client_summary(spark, sf_small):
     weekly = scoring.score_drift_by_client(spark, sf_small).toPandas()
     whole = scoring.client_risk_summary(spark, sf_small).toPandas().set_index("client").sort_index()
