@@ -136,16 +136,25 @@ def unpacked(words: bytes) -> np.ndarray:
     return np.frombuffer(words, "<i4").reshape(-1, 1 + len(STEMS))
 
 
-def summed(parts: RDD, size: int, vectors: int = 1) -> np.ndarray:
-    """The sums of ``vectors`` vectors of ``size`` numbers each, one a row, that come in :func:`pieces`."""
+def summed(parts: RDD, size: int, vectors: int = 1, squares: bool = False) -> np.ndarray:
+    """The sums of ``vectors`` vectors of ``size`` numbers each, one a row, that come in :func:`pieces`.
+
+    With ``squares``, a last row has the sums of the first vector's squares, which
+    are taken where its pieces meet.
+    """
+    each = -(-size // CHUNK)
+
     def add(group: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(v, "<f4").astype(np.float64) for v in group["vector"].to_pylist())
-        return pa.table({"chunk": group["chunk"][:1], "vector": pa.array([total.tobytes()], pa.binary())})
+        found, chunk = [np.frombuffer(v, "<f4") for v in group["vector"].to_pylist()], group["chunk"][0].as_py()
+        totals = {chunk: sum(v.astype(np.float64) for v in found)}
+        if squares and chunk < each:
+            totals[chunk + vectors * each] = sum((v * v).astype(np.float64) for v in found)
+        return pa.table({"chunk": pa.array(totals, pa.int32()), "vector": pa.array([t.tobytes() for t in totals.values()], pa.binary())})
 
-    out = np.zeros((vectors * -(-size // CHUNK), CHUNK))
+    out = np.zeros(((vectors + squares) * each, CHUNK))
     for row in parts.toDF("chunk int, vector binary").groupBy("chunk").applyInArrow(add, "chunk int, vector binary").collect():
         out[row.chunk] = np.frombuffer(row.vector, "<f8")
-    return out.reshape(vectors, -1)[:, :size]
+    return out.reshape(vectors + squares, -1)[:, :size]
 
 
 def pieces(vector: np.ndarray, which: int = 0) -> Iterator[tuple[int, bytes]]:
@@ -204,10 +213,9 @@ def train(texts: DataFrame, rate: float) -> TextCNN:
                 mass = np.where(moved, np.maximum(own.flat(own.steps) - start.flat(start.steps), np.float32(1e-9)), np.float32(0))
                 yield from pieces(mass)
                 yield from pieces(mass * moved, 1)
-                yield from pieces(mass * mass, 2)
 
         # Rows of words are long: an RDD passes them on a few at a time, Arrow in batches of thousands.
-        mass, moved, squares = summed(words.select("sample", "label", "words").rdd.mapPartitions(learn), size, 3)
+        mass, moved, squares = summed(words.select("sample", "label", "words").rdd.mapPartitions(learn), size, 2, squares=True)
         shared.destroy()  # else every epoch's network stays on the disks
         model = model.copy()
         model.move(moved / np.maximum(mass, 1e-30), squares / np.maximum(mass, 1e-30))

@@ -261,6 +261,32 @@ def test_toxicity_follows_the_true_share_when_the_sample_is_capped(spark, monkey
     assert toxicity.best_threshold(scores, labels, np.array([1, 100, 1, 100])) == pytest.approx(0.85)
 
 
+def test_squares_are_summed_without_sending_them(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "CHUNK", 4)
+    vectors = np.random.default_rng(1).normal(0, 1, (3, 2, 10)).astype(np.float32)
+    vectors[:, :, 4:8] = 0  # a piece that no one sends
+    parts = [piece for pair in vectors for which, v in enumerate(pair) for piece in toxicity.pieces(v, which)]
+    assert len(parts) == 3 * 2 * 2
+    got = toxicity.summed(spark.sparkContext.parallelize(parts, 3), 10, 2, squares=True)
+    want = np.vstack([vectors.astype(float).sum(0), (vectors[:, 0] ** 2).astype(float).sum(0)])
+    assert got.shape == (3, 10) and np.allclose(got, want, rtol=1e-12, atol=1e-12)
+    assert not toxicity.summed(spark.sparkContext.emptyRDD(), 10, 2, squares=True).any()
+
+
+def test_toxicity_sends_two_vectors_a_sample(spark, monkeypatch):
+    sent, summed = [], toxicity.summed
+
+    def counted(parts, size, vectors=1, **kind):
+        sent.append(1 + max(parts.keys().collect()) // -(-size // toxicity.CHUNK))
+        return summed(parts, size, vectors, **kind)
+
+    monkeypatch.setattr(toxicity, "summed", counted)
+    monkeypatch.setattr(toxicity, "EPOCHS", 1)
+    texts = spark.createDataFrame([(0, i % 2, "good words" if i % 2 else "other words") for i in range(40)], "sample int, label int, text string")
+    toxicity.train(texts, 0.5)
+    assert sent == [1, 2]  # word counts, then what the samples learned
+
+
 def test_toxicity_learns_from_all_labelled_documents(spark, monkeypatch):
     """The abusive words are made up for this test: each is in 30 of 2,400 documents."""
     monkeypatch.setattr(toxicity, "SAMPLE_ROWS", 100)
